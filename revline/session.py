@@ -1,0 +1,28 @@
+"""Session helpers: scratch locations under the session's checkpoint folder."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    Raises if none is configured: work tables must live on storage that every
+    executor sees, never on a machine-local temporary folder.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work tables")
+    return root
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder path under the checkpoint root (not created)."""
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")

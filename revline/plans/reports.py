@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.operators import forecast, monthly, quarterly
+from revline.operators import forecast, monthly, quarterly, report_text
 from revline.plans.transactions import typed_rows
 from revline.settings import BASELINE, PEAK, TSC, ForecastSettings, ReportSettings
 from revline.sources.tables import transaction_feed
@@ -78,13 +78,20 @@ def quarter_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),
-                    settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Quarter report rows, running baseline totals and the scenario rows in cents."""
+                    settings: ForecastSettings = ForecastSettings(), exact: bool = False) -> DataFrame:
+    """Quarter report rows, running baseline totals and the scenario rows in cents.
+
+    With ``exact``, an ``exact_value`` column also carries each scenario's
+    unrounded double (null on other rows), for the text exchange layout.
+    """
     cols = [*keys, "period", "net_value", "is_tsc", "is_peak", "basis", "portfolio"]
     cum = quarterly.baseline_cumulative(quarter_rows, keys)
     scen = forecast.scenario_forecast(forecast.forecast_inputs(quarter_rows, keys, settings), keys, settings)
-    scen = scen.withColumn("net_value", forecast.to_cents(F.col("net_value")))
-    return quarter_rows.select(*cols).unionByName(cum.select(*cols)).unionByName(scen.select(*cols))
+    scen = scen.withColumn("exact_value", F.col("net_value")).withColumn(
+        "net_value", forecast.to_cents(F.col("net_value")))
+    out = quarter_rows.select(*cols).unionByName(cum.select(*cols)).unionByName(
+        scen.select(*cols, "exact_value"), allowMissingColumns=True)
+    return out if exact else out.drop("exact_value")
 
 
 def quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +99,11 @@ def quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_report(quarter_summary(spark, folder))
 
 
+def format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast report in its six-text layout, scenarios at full precision."""
+    return report_text.format_report(forecast_report(quarter_summary(spark, folder), exact=True))
+
+
 def quarter_forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast report per region, without the baseline floor."""
     keys = ["region"]

@@ -196,3 +196,72 @@ def scenario_forecast(inputs: DataFrame, keys: Sequence[str] = (),
 def to_cents(c):
     """A double rounded half up to cents, as decimal(18,2)."""
     return F.round(c, 2).cast(parsing.AMOUNT)
+
+
+def _params(alpha, beta, gamma) -> F.Column:
+    return F.struct(F.lit("fit").alias("name"), alpha.alias("alpha"), beta.alias("beta"),
+                    gamma.alias("gamma"), F.lit(0.0).alias("uplift"))
+
+
+def parameter_grid(values: Sequence[float]) -> F.Column:
+    """Every (alpha, beta, gamma) with each taken from ``values``."""
+    return F.explode(F.array(*[_params(F.lit(a), F.lit(b), F.lit(g))
+                               for a in values for b in values for g in values]))
+
+
+def _neighbours(best: str, step: float) -> F.Column:
+    """The 27 points within one ``step`` of ``best`` on each axis, kept inside (0, 1)."""
+    def axis(name: str, d: float) -> F.Column:
+        v = F.col(f"{best}.{name}") + F.lit(d)
+        return F.least(F.greatest(v, F.lit(step / 2)), F.lit(1 - step / 2))
+    ds = (-step, 0.0, step)
+    return F.explode(F.array(*[_params(axis("alpha", a), axis("beta", b), axis("gamma", g))
+                               for a in ds for b in ds for g in ds]))
+
+
+def _best_fit(candidates: DataFrame, keys: Sequence[str], n: int, L: int, K: int, m: int) -> DataFrame:
+    """Per key, the candidate ``sc`` with the least in-sample squared error."""
+    st = candidates.withColumn("st", F.expr(_states_expr(n, L, K)))
+    st = st.withColumn("st", F.when(F.expr(_valid_expr()), F.col("st")))
+    f = st.withColumn("f", F.expr(_forecast_expr(n, L, m)))
+    sse = F.expr(f"aggregate(sequence({L}, {n - 1}), 0D, (a, t) -> a + pow(f[t] - y[t], 2))")
+    scored = f.select(*keys, "y", *(["tsc_offset"] if "tsc_offset" in candidates.columns else []),
+                      "sc", sse.alias("sse"), F.expr(f"f[{n}]").alias("next_forecast"))
+    # Rank unusable fits last instead of filtering them: a filter on ``sse``
+    # would be pushed below the projections and re-evaluate the whole fold.
+    rank = F.when(F.col("sse").isNull() | F.isnan("sse"), F.lit(float("inf"))).otherwise(F.col("sse"))
+    return scored.groupBy(*keys).agg(
+        F.first("y").alias("y"),
+        F.min_by(F.struct("sc", "sse", "next_forecast"), rank).alias("b"))
+
+
+def fit_smoothing_parameters(series: DataFrame, keys: Sequence[str] = (),
+                             settings: ForecastSettings = DEFAULTS,
+                             coarse: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9),
+                             step: float = 0.1) -> DataFrame:
+    """Per series: smoothing parameters (alpha level, beta season, gamma trend)
+    fitted to its own history, with the in-sample error and the next-quarter
+    prediction they give.
+
+    The fit minimises the squared error of the in-sample fixed-lead
+    predictions: first over a coarse grid, then over the 27 points one
+    ``step`` around each series' best coarse point. Each stage fans every
+    series out to a fixed number of candidates and keeps the best with one
+    aggregation per key (``min_by``), reduced map-side before the shuffle.
+    """
+    n, L, K, m = _check(settings)
+    # Candidates multiply the work per series. Spread the series over an
+    # explicit number of partitions first: adaptive execution would otherwise
+    # pack the small, pre-fan-out series into a handful of tasks.
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = series.select(*keys, "y")
+    spread = spread.repartition(parts, *keys) if keys else spread
+    first = _best_fit(spread.withColumn("sc", parameter_grid(coarse)), keys, n, L, K, m)
+    fine = first.select(*keys, "y", _neighbours("b.sc", step).alias("sc"))
+    fine = fine.repartition(parts, *keys) if keys else fine
+    best = _best_fit(fine, keys, n, L, K, m)
+    points = n - L
+    return best.select(*keys, F.col("b.sc.alpha").alias("alpha_level"), F.col("b.sc.beta").alias("beta_season"),
+                       F.col("b.sc.gamma").alias("gamma_trend"), F.col("b.sse").alias("sse"),
+                       F.sqrt(F.col("b.sse") / points).alias("rmse"), F.lit(points).alias("points"),
+                       F.col("b.next_forecast").alias("next_forecast"))

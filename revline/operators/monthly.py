@@ -126,7 +126,13 @@ def portfolio_cumulative(monthly: DataFrame, keys: Sequence[str] = (),
 def month_summary(monthly: DataFrame, keys: Sequence[str] = (),
                   settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Baseline (above the floor), peak, TSC and running category rows, once each."""
-    totals = series_totals(monthly, keys, settings.portfolios)
+    return summary_from_totals(series_totals(monthly, keys, settings.portfolios), keys, settings)
+
+
+def summary_from_totals(totals: DataFrame, keys: Sequence[str] = (),
+                        settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """The month summary from per-month series totals (see ``series_totals``):
+    category series become running totals, baseline months get the floor."""
     w = (Window.partitionBy(*keys, "basis", "portfolio").orderBy("period")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     value = F.when(F.col("portfolio") != "", F.sum("net_value").over(w)).otherwise(F.col("net_value"))

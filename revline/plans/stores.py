@@ -94,3 +94,8 @@ def scenario_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def store_quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter report, running baseline totals and three scenarios for every store."""
     return forecast_report(store_quarter_summary(spark, folder), KEYS)
+
+
+def fit_smoothing_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: Holt-Winters smoothing parameters fitted to its own history."""
+    return forecast.fit_smoothing_parameters(forecast.dense_series(_quarters(spark, folder), KEYS), KEYS)

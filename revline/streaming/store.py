@@ -1,0 +1,129 @@
+"""Partitioned, versioned Parquet tables for streaming upserts.
+
+Parquet has no MERGE, so an upsert rewrites only the partitions it touches:
+a table is a set of partitions (e.g. key-hash buckets or months), and each
+micro-batch writes new versions of the touched partitions under
+``v=<batch id>``. A partition's current content is its newest committed
+version. A job commits a batch by writing one marker file after all of its
+tables are written, so a batch replayed after a failure is either skipped
+(marker present) or redone from the last committed versions, never counted
+twice. Old versions stay in place for readers that are still running.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PART = "part"
+
+
+class _Fs:
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def path(self, p: str):
+        return self.jvm.org.apache.hadoop.fs.Path(p)
+
+    def fs(self, p: str):
+        return self.path(p).getFileSystem(self.conf)
+
+    def names(self, folder: str) -> list[str]:
+        fs = self.fs(folder)
+        p = self.path(folder)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
+    def touch(self, file: str) -> None:
+        fs = self.fs(file)
+        fs.mkdirs(self.path(os.path.dirname(file)))
+        fs.create(self.path(file), True).close()
+
+    def exists(self, file: str) -> bool:
+        return self.fs(file).exists(self.path(file))
+
+
+class Commits:
+    """The committed batch ids of one streaming job."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.fs = _Fs(spark)
+        self.folder = os.path.join(root, "_commits")
+
+    def done(self, batch_id: int) -> bool:
+        return self.fs.exists(os.path.join(self.folder, str(batch_id)))
+
+    def commit(self, batch_id: int) -> None:
+        self.fs.touch(os.path.join(self.folder, str(batch_id)))
+
+    def ids(self) -> set[int]:
+        return {int(n) for n in self.fs.names(self.folder) if n.isdigit()}
+
+
+class VersionedTable:
+    """A table of partitions, each rewritten whole when touched."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, commits: Commits):
+        self.spark, self.root, self.commits = spark, root, commits
+        self.schema = f"{PART} string, {schema}, _empty boolean"
+        self.columns = [f.name for f in spark.createDataFrame([], self.schema).schema.fields
+                        if f.name not in (PART, "_empty")]
+        self.fs = _Fs(spark)
+
+    def _versions(self, upto: int | None, pending: int | None = None) -> dict[str, tuple[int, str]]:
+        """Partition value -> (batch id, folder) of its newest committed version
+        (or of the ``pending`` batch, which is being written)."""
+        ok = self.commits.ids() | ({pending} if pending is not None else set())
+        best: dict[str, tuple[int, str]] = {}
+        for v in self.fs.names(self.root):
+            m = re.fullmatch(r"v=(\d+)", v)
+            if not m:
+                continue
+            vid = int(m.group(1))
+            if vid not in ok or (upto is not None and vid > upto):
+                continue
+            for p in self.fs.names(os.path.join(self.root, v)):
+                if not p.startswith(f"{PART}_dir="):
+                    continue
+                value = p.split("=", 1)[1]
+                if value not in best or best[value][0] < vid:
+                    best[value] = (vid, os.path.join(self.root, v, p))
+        return best
+
+    def read(self, parts: Iterable[str] | None = None, upto: int | None = None,
+             pending: int | None = None) -> DataFrame:
+        """Current content of the given partitions (all if None), as of batch
+        ``upto``; ``pending`` also admits that uncommitted batch's versions."""
+        versions = self._versions(upto, pending)
+        wanted = set(versions) if parts is None else {str(p) for p in parts} & set(versions)
+        paths = [versions[p][1] for p in sorted(wanted)]
+        if not paths:
+            df = self.spark.createDataFrame([], self.schema)
+        else:
+            df = self.spark.read.schema(self.schema).parquet(*paths)
+        return df.where(F.col("_empty").isNull()).select(PART, *self.columns)
+
+    def write(self, df: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """New versions of the partitions listed in ``touched`` (column ``part``).
+
+        ``df`` holds their full new content. A touched partition left without
+        rows still gets a version (one marker row), so its old rows go away.
+        """
+        markers = touched.select(F.col(PART).cast("string").alias(PART)).distinct().withColumn(
+            "_empty", F.lit(True))
+        rows = df.select(F.col(PART).cast("string").alias(PART), *self.columns).withColumn(
+            "_empty", F.lit(None).cast("boolean"))
+        out = rows.unionByName(markers, allowMissingColumns=True).withColumn(f"{PART}_dir", F.col(PART))
+        (out.write.mode("overwrite").partitionBy(f"{PART}_dir")
+         .parquet(os.path.join(self.root, f"v={batch_id}")))
+
+
+def bucket_of(col, buckets: int):
+    """Hash bucket of a key column, as text."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("string")

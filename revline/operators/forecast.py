@@ -25,11 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revline.functions import parsing, periods
-from revline.settings import BASELINE, QUARTER_SUFFIX, TSC, ForecastSettings, Scenario
+from revline.settings import BASELINE, CUMULATIVE_SUFFIX, QUARTER_SUFFIX, TSC, ForecastSettings, Scenario
 
 DEFAULTS = ForecastSettings()
 
@@ -265,3 +265,61 @@ def fit_smoothing_parameters(series: DataFrame, keys: Sequence[str] = (),
                        F.col("b.sc.gamma").alias("gamma_trend"), F.col("b.sse").alias("sse"),
                        F.sqrt(F.col("b.sse") / points).alias("rmse"), F.lit(points).alias("points"),
                        F.col("b.next_forecast").alias("next_forecast"))
+
+
+def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),
+                    settings: ForecastSettings = DEFAULTS, exact: bool = False) -> DataFrame:
+    """Quarter report rows, running baseline totals and the scenario rows in cents.
+
+    One pass over the quarter rows: windows per key give every row its key's
+    series and TSC offset, and the running total of its label; each row then
+    emits itself, its running-total row (baseline quarters) and, for the
+    key's first row only, the scenario rows. All windows cluster by the keys,
+    so the plan has one exchange, and the quarter rows are computed once.
+    With ``exact``, ``exact_value`` carries each scenario's unrounded double.
+    """
+    n, L, K, m = _check(settings)
+    cols = [*keys, "period", "net_value", "is_tsc", "is_peak", "basis", "portfolio"]
+    slot = periods.quarter_index(F.col("period"), settings.history_start)
+    base = (F.col("basis") == BASELINE + QUARTER_SUFFIX) & (F.col("portfolio") == "")
+    tsc = (F.col("basis") == TSC + QUARTER_SUFFIX) & (F.col("portfolio") == "") & (slot == 0)
+    per_key = Window.partitionBy(*keys)
+    running = (Window.partitionBy(*keys, "basis", "portfolio").orderBy("period")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = Window.partitionBy(*keys).orderBy("basis", "portfolio", "period")
+    r = (quarter_rows.select(*cols)
+         .withColumn("y", F.array(*[F.coalesce(F.sum(F.when(base & (slot == i), F.col("net_value").cast("double")))
+                                               .over(per_key), F.lit(0.0)) for i in range(n)]))
+         .withColumn("tsc_offset", F.coalesce(F.sum(F.when(tsc, F.col("net_value"))).over(per_key), F.lit(0))
+                     .cast(parsing.AMOUNT))
+         .withColumn("_cum", F.sum("net_value").over(running).cast(parsing.AMOUNT))
+         .withColumn("_first", F.row_number().over(first) == 1))
+    kind = F.explode(F.array_compact(F.array(
+        F.lit("row"), F.when(base, F.lit("cum")),
+        *[F.when(F.col("_first"), F.lit(f"s{i}")) for i in range(len(settings.scenarios))])))
+    r = r.withColumn("_kind", kind)
+    is_fc = F.col("_kind").startswith("s")
+    sc_type = "struct<name:string,alpha:double,beta:double,gamma:double,uplift:double>"
+    scen = F.when(F.col("_kind") == "row", F.lit(None).cast(sc_type))
+    for i, s in enumerate(settings.scenarios):
+        scen = scen.when(F.col("_kind") == f"s{i}", F.struct(
+            F.lit(s.name).alias("name"), F.lit(float(s.level)).alias("alpha"), F.lit(float(s.season)).alias("beta"),
+            F.lit(float(s.trend)).alias("gamma"), F.lit(float(s.uplift)).alias("uplift")))
+    r = r.withColumn("sc", scen)
+    r = r.withColumn("st", F.when(is_fc, F.expr(_states_expr(n, L, K))))
+    r = r.withColumn("st", F.when(F.expr(_valid_expr()), F.col("st")))
+    value = F.col("sc.uplift") + F.col("tsc_offset").cast("double") + F.expr(f"({_forecast_expr(n, L, m)})[{n}]")
+    r = r.withColumn("_value", F.when(is_fc, value))
+    target = F.add_months(F.lit(settings.history_start).cast("date"), 3 * n)
+    out = r.select(
+        *keys,
+        F.when(is_fc, target).otherwise(F.col("period")).alias("period"),
+        F.when(is_fc, to_cents(F.col("_value"))).when(F.col("_kind") == "cum", F.col("_cum"))
+         .otherwise(F.col("net_value")).cast(parsing.AMOUNT).alias("net_value"),
+        F.when(is_fc, F.lit(False)).otherwise(F.col("is_tsc")).alias("is_tsc"),
+        F.when(is_fc, F.lit(False)).otherwise(F.col("is_peak")).alias("is_peak"),
+        F.when(is_fc, F.col("sc.name")).when(F.col("_kind") == "cum", F.lit(BASELINE + CUMULATIVE_SUFFIX))
+         .otherwise(F.col("basis")).alias("basis"),
+        F.when(F.col("_kind") == "row", F.col("portfolio")).otherwise(F.lit("")).alias("portfolio"),
+        F.col("_value").alias("exact_value"))
+    return out if exact else out.drop("exact_value")

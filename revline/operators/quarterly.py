@@ -83,12 +83,36 @@ def portfolio_quarter_end(rows: DataFrame, keys: Sequence[str] = (),
                       F.lit(portfolio + QUARTER_SUFFIX).alias("portfolio"))
 
 
-def quarter_summary(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every monthly row once, plus quarterly sums and quarter-end category totals."""
-    cols = [*keys, "period", "net_value", "is_tsc", "is_peak", "basis", "portfolio"]
-    return (rows.select(*cols)
-            .unionByName(quarterly_classes(rows, keys).select(*cols))
-            .unionByName(portfolio_quarter_end(rows, keys).select(*cols)))
+def quarter_summary(rows: DataFrame, keys: Sequence[str] = (), portfolio: str = PORTFOLIO,
+                    classes: Sequence[str] = MONTHLY_CLASSES) -> DataFrame:
+    """Every monthly row once, plus quarterly sums and quarter-end category totals.
+
+    ``rows`` hold one row per (keys, label, month), as a month summary does.
+    Planned as one pass over them: a window per (keys, label, quarter) gives
+    each month its quarter's sum and latest month, and every row then emits
+    itself, the quarterly row (from the quarter's latest month) and the
+    quarter-end category copy. The monthly input is therefore computed once,
+    not once per branch of a union.
+    """
+    q = periods.quarter_start(F.col("period"))
+    w = Window.partitionBy(*keys, "basis", "portfolio", q)
+    is_class = F.col("basis").isin(*classes) & (F.col("portfolio") == "")
+    rows = rows.withColumn("_qsum", F.sum(F.when(is_class, F.col("net_value"))).over(w).cast(parsing.AMOUNT)) \
+        .withColumn("_qlast", F.max("period").over(w))
+    total, latest = F.col("_qsum"), F.col("_qlast")
+
+    def row(value, basis, port):
+        return F.struct(F.col("period").alias("period"), value.alias("net_value"), F.col("is_tsc").alias("is_tsc"),
+                        F.col("is_peak").alias("is_peak"), basis.alias("basis"), port.alias("portfolio"))
+
+    out = F.array_compact(F.array(
+        row(F.col("net_value").cast(parsing.AMOUNT), F.col("basis"), F.col("portfolio")),
+        F.when(is_class & (F.col("period") == latest),
+               row(total, F.concat(F.col("basis"), F.lit(QUARTER_SUFFIX)), F.lit(""))),
+        F.when((F.col("basis") == "") & (F.col("portfolio") == portfolio) & (F.month("period") % 3 == 0),
+               row(F.col("net_value").cast(parsing.AMOUNT), F.col("basis"), F.lit(portfolio + QUARTER_SUFFIX))),
+    ))
+    return rows.select(*keys, F.explode(out).alias("r")).select(*keys, "r.*")
 
 
 def baseline_cumulative(quarterly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -79,19 +79,8 @@ def quarter_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),
                     settings: ForecastSettings = ForecastSettings(), exact: bool = False) -> DataFrame:
-    """Quarter report rows, running baseline totals and the scenario rows in cents.
-
-    With ``exact``, an ``exact_value`` column also carries each scenario's
-    unrounded double (null on other rows), for the text exchange layout.
-    """
-    cols = [*keys, "period", "net_value", "is_tsc", "is_peak", "basis", "portfolio"]
-    cum = quarterly.baseline_cumulative(quarter_rows, keys)
-    scen = forecast.scenario_forecast(forecast.forecast_inputs(quarter_rows, keys, settings), keys, settings)
-    scen = scen.withColumn("exact_value", F.col("net_value")).withColumn(
-        "net_value", forecast.to_cents(F.col("net_value")))
-    out = quarter_rows.select(*cols).unionByName(cum.select(*cols)).unionByName(
-        scen.select(*cols, "exact_value"), allowMissingColumns=True)
-    return out if exact else out.drop("exact_value")
+    """Quarter report rows, running baseline totals and the scenario rows in cents."""
+    return forecast.forecast_report(quarter_rows, keys, settings, exact)
 
 
 def quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,17 @@ def test_fitted_parameters_are_in_range(spark, series):
     by_key = {r.k: r for r in fit}
     assert 0 < by_key[1].alpha_level < 1 and by_key[1].sse is not None
     assert by_key[2].sse is None or by_key[2].sse != by_key[2].sse or by_key[2].alpha_level is not None
+
+
+def test_single_pass_report_equals_its_parts(spark, sf_small):
+    from collections import Counter
+    from revline.plans import reports, stores
+    for q, keys in [(reports.quarter_summary(spark, sf_small), []),
+                    (stores.store_quarter_summary(spark, sf_small), ["store_id"])]:
+        cols = [*keys, "period", "net_value", "is_tsc", "is_peak", "basis", "portfolio"]
+        scen = forecast.scenario_forecast(forecast.forecast_inputs(q, keys), keys)
+        scen = scen.withColumn("net_value", forecast.to_cents(F.col("net_value")))
+        parts = q.select(*cols).unionByName(quarterly.baseline_cumulative(q, keys).select(*cols)) \
+            .unionByName(scen.select(*cols))
+        got = forecast.forecast_report(q, keys)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, parts.collect()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revline.schema import ARRIVAL_ORDER
@@ -14,15 +14,14 @@ def latest_by_key(df: DataFrame, keys: Sequence[str],
                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """One row per key: the row that is last in ``order``, all columns unchanged.
 
-    Planned as one aggregation with a partial (map-side) phase, so repeated
-    deliveries of a key are reduced before the shuffle. ``max_by`` over the
-    ordering struct is deterministic because rows that tie on the whole order
-    are copies of each other.
+    Planned as a ranking window filtered to the first row, which Spark turns
+    into a partial top-1 per key before the shuffle (``WindowGroupLimit``), so
+    repeated deliveries of a key are dropped map-side and only one row per
+    key and task crosses the network. Rows that tie on the whole order are
+    copies of each other, so the choice among them does not matter.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    latest = F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def settle_transactions(feed: DataFrame) -> DataFrame:

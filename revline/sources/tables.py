@@ -34,3 +34,25 @@ def drop_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 def month_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stored monthly store reports in their six-text layout plus store_id."""
     return read_table(spark, folder, "month_report")
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
+              predicate: str | None = None, partition_column: str | None = None,
+              bounds: tuple[int, int] | None = None, partitions: int = 1,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table, split into ``partitions`` ranges of a numeric column.
+
+    Column choice and the predicate are ordinary DataFrame operations, so
+    Spark pushes them into the database query.
+    """
+    props = dict(properties or {})
+    if partition_column and bounds and partitions > 1:
+        df = spark.read.jdbc(url, table, column=partition_column, lowerBound=bounds[0], upperBound=bounds[1],
+                             numPartitions=partitions, properties=props)
+    else:
+        df = spark.read.jdbc(url, table, properties=props)
+    if columns:
+        df = df.select(*columns)
+    if predicate:
+        df = df.where(predicate)
+    return df

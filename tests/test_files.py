@@ -105,3 +105,18 @@ def test_wrapped_csv_round_trip(spark):
     back = report_files.read_wrapped_report(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rendered.collect()))
     assert ("202001", "1930329.36491979", "False", "False", "Forecast Median", "") in [tuple(r) for r in back.collect()]
+
+
+def test_report_rows_append_to_a_database_table(spark):
+    # Embedded in-memory Derby inside this JVM: no server is started.
+    from revline.sources.tables import jdbc_scan
+    url = "jdbc:derby:memory:reports;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(i, f"2019{i:02d}", "1.00") for i in range(1, 13)],
+                                 "id int, sales_date string, net_value_calculated string")
+    opts = {**props, "createTableColumnTypes": "sales_date VARCHAR(6), net_value_calculated VARCHAR(32)"}
+    report_files.jdbc_append(rows, url, "MONTH_REPORT", batch_size=5, properties=opts)
+    report_files.jdbc_append(rows, url, "MONTH_REPORT", batch_size=5, properties=opts)
+    back = jdbc_scan(spark, url, "MONTH_REPORT", ["ID", "SALES_DATE"], "SALES_DATE >= '201907'",
+                     partition_column="ID", bounds=(1, 12), partitions=3, properties=props)
+    assert back.count() == 12 and back.rdd.getNumPartitions() == 3

@@ -302,3 +302,78 @@ TOPIC_SQL: dict[str, str] = {
             "account_id", "account_name", "sap_relation", "industry", "number_of_employees", "country",
             "updated_at", "key_account_manager")) + " FROM newest WHERE rn_ = 1",
 }
+
+# ------------------------------------------------------------ per-field and per-row steps
+
+_PER_FIELD_COLUMNS = "pk, kafka_partition, kafka_offset"
+
+
+def _per_field_sql(rule) -> str:
+    return f"SELECT {_PER_FIELD_COLUMNS}, " + ", ".join(f"{rule(c)} AS {c}" for c in BUSINESS_FIELDS) + " FROM txn_feed"
+
+
+_RENAMES = " ".join(f"WHEN {_q(k)} THEN {_q(v)}" for k, v in COUNTRY_RENAMES.items())
+
+STEP_SQL: dict[str, str] = {
+    "normalize_amounts": """SELECT kafka_partition, kafka_offset, net_value_calculated AS net_value_raw,
+        replace(replace(net_value_calculated, '.', ''), ',', '.') AS net_value_text FROM txn_feed""",
+    "blank_placeholders": _per_field_sql(lambda c: f"CASE WHEN {c} = '##' THEN '' ELSE {c} END"),
+    "harmonize_countries": _per_field_sql(lambda c: f"CASE {c} {_RENAMES} ELSE {c} END"),
+    "fill_missing_text": _per_field_sql(lambda c: f"coalesce({c}, '')"),
+    "scan_segmentation_input": "WITH " + CLEAN_CTE + """ SELECT pk, sales_date, account_id, selling_motion,
+        net_value_calculated, number_of_transactions, sap_relation, number_of_employees, industry FROM clean
+        WHERE NOT (starts_with(account_id, 'A') OR starts_with(account_id, 'D') OR account_id = '0')""",
+    "canonical_accounts": "WITH " + CLEAN_CTE + """ SELECT pk, account_id,
+        CASE WHEN regexp_full_match(account_id, '[0-9]+') THEN TRY_CAST(account_id AS DECIMAL(38,0)) END
+          AS account_key FROM clean
+        WHERE NOT (starts_with(account_id, 'A') OR starts_with(account_id, 'D') OR account_id = '0')""",
+    "relation_weights": "WITH " + CLEAN_CTE + " SELECT pk, sap_relation, CAST(" + _RELATION.format(c="sap_relation")
+                        + " AS DECIMAL(2,1)) AS relation_weight FROM clean",
+    "size_weights": "WITH " + CLEAN_CTE + " SELECT pk, number_of_employees, "
+                    + _SIZE.format(c="number_of_employees") + " AS employee_weight FROM clean",
+    "industry_weights": "WITH " + CLEAN_CTE + " SELECT pk, industry, " + _INDUSTRY.format(c="industry")
+                        + " AS industry_weight FROM clean",
+    "frequency_weights": "WITH " + SEGMENTATION_CTE + " SELECT account_key, txn_total, CAST("
+                         + _FREQ.format(c="txn_total") + " AS DECIMAL(2,1)) AS frequency_weight FROM accounts",
+    "account_first_profile": "WITH " + SEGMENTATION_ROWS_CTE + r""",
+        firsts AS (SELECT *, row_number() OVER (PARTITION BY account_key
+            ORDER BY arrived_at, kafka_partition, kafka_offset) AS rn_ FROM seg)
+        SELECT f.account_key, f.pk AS first_pk, f.sap_relation, f.number_of_employees, f.industry,
+          CASE WHEN regexp_full_match(c.sales_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+               THEN CAST(try_strptime(c.sales_date, '%d.%m.%Y') AS DATE) END AS sales_date
+        FROM firsts f JOIN clean c USING (pk) WHERE rn_ = 1""",
+    "account_last_record": "WITH " + SEGMENTATION_ROWS_CTE + """,
+        lasts AS (SELECT *, row_number() OVER (PARTITION BY account_key
+            ORDER BY arrived_at DESC, kafka_partition DESC, kafka_offset DESC) AS rn_ FROM seg)
+        SELECT account_key, pk AS last_pk, account_id, sap_relation, number_of_employees, industry,
+          txn_count AS last_txn_count, 1 AS n_customers FROM lasts WHERE rn_ = 1""",
+    "filter_nonzero": "WITH " + TYPED_CTE + """ SELECT pk, net_value FROM typed
+        WHERE reject_reason IS NULL AND net_value <> 0""",
+    "month_periods": "WITH " + TYPED_CTE + """ SELECT pk, sales_date,
+        CAST(date_trunc('month', sales_date) AS DATE) AS period, strftime(sales_date, '%Y%m') AS period_text
+        FROM typed WHERE sales_date IS NOT NULL""",
+    "classify_revenue": "WITH " + MONTHLY_CTE + """ SELECT pk, period, net_value, basis FROM tagged
+        WHERE portfolio_label = ''""",
+    "filter_portfolio": "WITH " + MONTHLY_CTE + """ SELECT pk, period, net_value, portfolio FROM monthly
+        WHERE portfolio = 'Database'""",
+    "portfolio_cumulative": "WITH " + MONTH_SUMMARY_CTE + """ SELECT * FROM month_summary
+        WHERE portfolio = 'Database'""",
+    "baseline_floor": "WITH " + MONTH_SUMMARY_CTE + """ SELECT * FROM month_report
+        WHERE basis = 'Basic Forecast'""",
+    "upsert_leads": "WITH " + PERSISTED_CTE + """,
+      newest AS (
+        SELECT *, json_extract_string(record_value, '$.postgres_pk') AS postgres_pk,
+          row_number() OVER (PARTITION BY json_extract_string(record_value, '$.postgres_pk')
+            ORDER BY published_at DESC, kafka_offset DESC) AS rn_
+        FROM checked WHERE reason IS NULL AND topic = 'lead_persist')
+      SELECT postgres_pk, json_extract_string(record_value, '$.lead_id') AS lead_id,
+        json_extract_string(record_value, '$.email_domain') AS email_domain,
+        CASE WHEN TRY_CAST(json_extract_string(record_value, '$.score') AS DECIMAL(38,10))
+                  = floor(TRY_CAST(json_extract_string(record_value, '$.score') AS DECIMAL(38,10)))
+             THEN TRY_CAST(TRY_CAST(json_extract_string(record_value, '$.score') AS DECIMAL(38,10)) AS BIGINT) END
+          AS score,
+        json_extract_string(record_value, '$.stage') AS stage,
+        json_extract_string(record_value, '$.updated_at') AS updated_at,
+        json_extract_string(record_value, '$.campaign_code') AS campaign_code
+      FROM newest WHERE rn_ = 1""",
+}

@@ -35,8 +35,28 @@ QUERIES = {
     "topic_fanout_persist": topics.topic_fanout_persist,
     "sink_dead_letters": topics.sink_dead_letters,
     "upsert_crm_accounts": topics.upsert_crm_accounts,
+    "upsert_leads": topics.upsert_leads,
+    "normalize_amounts": transactions.normalize_amounts,
+    "blank_placeholders": transactions.blank_placeholders,
+    "harmonize_countries": transactions.harmonize_countries,
+    "fill_missing_text": transactions.fill_missing_text,
+    "scan_segmentation_input": segmentation.scan_segmentation_input,
+    "canonical_accounts": segmentation.canonical_accounts,
+    "relation_weights": segmentation.relation_weights,
+    "size_weights": segmentation.size_weights,
+    "industry_weights": segmentation.industry_weights,
+    "frequency_weights": segmentation.frequency_weights,
+    "account_first_profile": segmentation.account_first_profile,
+    "account_last_record": segmentation.account_last_record,
+    "filter_nonzero": reports.filter_nonzero,
+    "month_periods": reports.month_periods,
+    "classify_revenue": reports.classify_revenue,
+    "filter_portfolio": reports.filter_portfolio,
+    "portfolio_cumulative": reports.portfolio_cumulative,
+    "baseline_floor": reports.baseline_floor,
 }
-SQL = {**reference_sql.TRANSACTION_SQL, **reference_sql.STORE_SQL, **reference_sql.TOPIC_SQL}
+SQL = {**reference_sql.TRANSACTION_SQL, **reference_sql.STORE_SQL, **reference_sql.TOPIC_SQL,
+       **reference_sql.STEP_SQL}
 
 
 def test_every_statement_has_a_query():

@@ -377,3 +377,39 @@ STEP_SQL: dict[str, str] = {
         json_extract_string(record_value, '$.campaign_code') AS campaign_code
       FROM newest WHERE rn_ = 1""",
 }
+
+
+def _keyed_month_summary_sql(keys: list[str]) -> str:
+    """Month summary per series key, without the baseline floor."""
+    k = ", ".join(keys)
+    return "WITH " + TYPED_CTE + f""",
+monthly AS (
+  SELECT *, CAST(date_trunc('month', sales_date) AS DATE) AS period FROM typed
+  WHERE reject_reason IS NULL AND net_value <> 0),
+tagged AS (
+  SELECT *, 'Basic Forecast' AS basis, '' AS portfolio_label FROM monthly WHERE NOT is_tsc AND NOT is_peak
+  UNION ALL SELECT *, 'PEAK', '' FROM monthly WHERE is_peak
+  UNION ALL SELECT *, 'TSC', '' FROM monthly WHERE is_tsc
+  UNION ALL SELECT *, '', portfolio FROM monthly WHERE portfolio = 'Database'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {k}, basis, portfolio_label, period
+    ORDER BY arrived_at DESC, kafka_partition DESC, kafka_offset DESC) AS rn_ FROM tagged),
+totals AS (
+  SELECT {k}, period, sum(net_value) AS net_value,
+    max(CASE WHEN rn_ = 1 THEN is_tsc END) AS is_tsc, max(CASE WHEN rn_ = 1 THEN is_peak END) AS is_peak,
+    basis, portfolio_label AS portfolio
+  FROM ranked GROUP BY {k}, period, basis, portfolio_label)
+SELECT {k}, period,
+  CAST(CASE WHEN portfolio <> '' THEN sum(net_value) OVER (PARTITION BY {k}, basis, portfolio ORDER BY period
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE net_value END AS DECIMAL(18,2)) AS net_value,
+  is_tsc, is_peak, basis, portfolio FROM totals"""
+
+
+STEP_SQL["month_summary_by_market_unit"] = _keyed_month_summary_sql(["region", "market_unit"])
+STEP_SQL["seasonal_indices"] = "WITH " + REPORT_ROWS_CTE + """,
+means AS (SELECT store_id, y, (y[1] + y[2] + y[3] + y[4]) / 4.0 AS a0, (y[5] + y[6] + y[7] + y[8]) / 4.0 AS a1
+          FROM series),
+seasons AS (SELECT store_id, y, a0, a1, unnest(range(0, 4)) AS season FROM means)
+SELECT store_id, CAST(season AS INTEGER) AS season,
+  CASE WHEN a0 = 0 OR a1 = 0 THEN NULL ELSE (y[season + 1] / a0 + y[season + 5] / a1) / 2 END AS seasonal_index
+FROM seasons"""

@@ -65,3 +65,16 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return typed_rows(transaction_feed(spark, folder))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each job sets aside, by job and reason: the month summary rejects
+    unreadable dates and amounts; segmentation rejects non-numeric account ids,
+    amounts and counts (internal accounts are excluded, not rejected)."""
+    from revline.operators import segmentation
+    clean = cleaned(transaction_feed(spark, folder))
+    months = typed.rejected(typed.type_transactions(clean)).select(
+        F.lit("month_summary").alias("job"), F.col("reject_reason").alias("reason"))
+    seg = segmentation.segmentation_rows(clean).where(F.col("reject_reason").isNotNull()).select(
+        F.lit("segmentation").alias("job"), F.col("reject_reason").alias("reason"))
+    return months.unionByName(seg).groupBy("job", "reason").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -54,6 +54,8 @@ QUERIES = {
     "filter_portfolio": reports.filter_portfolio,
     "portfolio_cumulative": reports.portfolio_cumulative,
     "baseline_floor": reports.baseline_floor,
+    "month_summary_by_market_unit": reports.month_summary_by_market_unit,
+    "seasonal_indices": stores.seasonal_indices,
 }
 SQL = {**reference_sql.TRANSACTION_SQL, **reference_sql.STORE_SQL, **reference_sql.TOPIC_SQL,
        **reference_sql.STEP_SQL}
@@ -71,3 +73,23 @@ def test_query_equals_reference_sql(spark, request, folder, name):
     got = rows_of(df)
     expected = sql_rows(duck(path), SQL[name], df.columns)
     assert got == expected, diff(got, expected)
+
+
+def test_reject_summary_counts_every_rejected_row(spark, odd):
+    from revline.operators import segmentation as seg
+    from revline.operators import typed
+    got = {(r.job, r.reason): r.n_rows for r in transactions.reject_summary(spark, odd).collect()}
+    clean = transactions.clean_transactions(spark, odd)
+    t = typed.type_transactions(clean)
+    assert sum(v for (j, _), v in got.items() if j == "month_summary") == t.where("reject_reason IS NOT NULL").count()
+    rows = seg.segmentation_rows(clean)
+    for reason in ("account_id", "net_value", "txn_count"):
+        assert got.get(("segmentation", reason), 0) == rows.where(f"reject_reason = '{reason}'").count()
+
+
+def test_rating_summary_adds_up(spark, sf_small):
+    rated = segmentation.customer_segmentation(spark, sf_small).collect()
+    summary = {r.rating: r for r in segmentation.rating_summary(spark, sf_small).collect()}
+    assert sum(r.accounts for r in summary.values()) == len(rated)
+    assert sum(r.net_value for r in summary.values()) == sum(r.net_value for r in rated)
+    assert abs(sum(r.net_value_share for r in summary.values()) - 1) < 1e-9

@@ -153,9 +153,35 @@ def abc_ratings(scores: DataFrame, rules: SegmentationRules = RULES) -> DataFram
     return scores.select("account_key", "score", weights.rating(F.col("score"), rules).alias("rating"))
 
 
-def customer_segmentation(rows: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:
-    """One rated row per account: score, totals and the last row's attributes."""
-    agg = _account_aggregate(rows).withColumn("score", _score(rules))
+def partial_accounts(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per (keys, account): sums and the first and last row, each carrying its
+    arrival position, so that partials of one account can be combined later."""
+    arrival = [F.col(c) for c in ARRIVAL_ORDER]
+    return rows.groupBy(*keys, "account_key").agg(
+        F.sum("net_value").alias("net_value"),
+        F.sum("txn_count").cast("bigint").alias("txn_total"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min_by(F.struct(F.struct(*arrival).alias("at"), "sap_relation", "number_of_employees", "industry"),
+                 _arrival()).alias("f"),
+        F.max_by(F.struct(F.struct(*arrival).alias("at"), "account_id", "sap_relation", "number_of_employees",
+                          "industry", "txn_count"), _arrival()).alias("l"),
+    )
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Account totals, first and last rows from partials of the same accounts."""
+    return partials.groupBy("account_key").agg(
+        F.sum("net_value").cast(parsing.AMOUNT).alias("net_value"),
+        F.sum("txn_total").cast("bigint").alias("txn_total"),
+        F.min_by("f", F.col("f.at")).alias("f"),
+        F.max_by("l", F.col("l.at")).alias("l"),
+    )
+
+
+def rate_accounts(agg: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:
+    """Scores and ratings from account aggregates (net_value, txn_total, first
+    row ``f`` and last row ``l``)."""
+    agg = agg.withColumn("score", _score(rules))
     return agg.select(
         "account_key", F.col("l.account_id").alias("account_id"),
         weights.rating(F.col("score"), rules).alias("rating"), "score",
@@ -164,3 +190,8 @@ def customer_segmentation(rows: DataFrame, rules: SegmentationRules = RULES) ->
         F.col("l.number_of_employees").alias("number_of_employees"),
         F.col("l.industry").alias("industry"),
     )
+
+
+def customer_segmentation(rows: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:
+    """One rated row per account: score, totals and the last row's attributes."""
+    return rate_accounts(_account_aggregate(rows), rules)

@@ -72,36 +72,42 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, commits: Commits):
         self.spark, self.root, self.commits = spark, root, commits
         self.schema = f"{PART} string, {schema}, _empty boolean"
-        self.columns = [f.name for f in spark.createDataFrame([], self.schema).schema.fields
-                        if f.name not in (PART, "_empty")]
+        fields = spark.createDataFrame([], self.schema).schema.fields
+        self.types = {f.name: f.dataType for f in fields}
+        self.columns = [f.name for f in fields if f.name not in (PART, "_empty")]
         self.fs = _Fs(spark)
 
     def _versions(self, upto: int | None, pending: int | None = None) -> dict[str, tuple[int, str]]:
         """Partition value -> (batch id, folder) of its newest committed version
-        (or of the ``pending`` batch, which is being written)."""
+        (or of the ``pending`` batch, which is being written). One glob lists
+        every version folder."""
         ok = self.commits.ids() | ({pending} if pending is not None else set())
         best: dict[str, tuple[int, str]] = {}
-        for v in self.fs.names(self.root):
-            m = re.fullmatch(r"v=(\d+)", v)
+        pattern = self.fs.path(os.path.join(self.root, "v=*", f"{PART}_dir=*"))
+        found = self.fs.fs(self.root).globStatus(pattern) if self.fs.exists(self.root) else None
+        for status in found or []:
+            folder = status.getPath()
+            m = re.fullmatch(r"v=(\d+)", folder.getParent().getName())
             if not m:
                 continue
             vid = int(m.group(1))
             if vid not in ok or (upto is not None and vid > upto):
                 continue
-            for p in self.fs.names(os.path.join(self.root, v)):
-                if not p.startswith(f"{PART}_dir="):
-                    continue
-                value = p.split("=", 1)[1]
-                if value not in best or best[value][0] < vid:
-                    best[value] = (vid, os.path.join(self.root, v, p))
+            value = folder.getName().split("=", 1)[1]
+            if value not in best or best[value][0] < vid:
+                best[value] = (vid, folder.toString())
         return best
 
     def read(self, parts: Iterable[str] | None = None, upto: int | None = None,
-             pending: int | None = None) -> DataFrame:
+             pending: int | None = None, prefixes: Iterable[str] | None = None) -> DataFrame:
         """Current content of the given partitions (all if None), as of batch
-        ``upto``; ``pending`` also admits that uncommitted batch's versions."""
+        ``upto``; ``pending`` also admits that uncommitted batch's versions.
+        With ``prefixes``, the partitions whose value starts with one of them."""
         versions = self._versions(upto, pending)
         wanted = set(versions) if parts is None else {str(p) for p in parts} & set(versions)
+        if prefixes is not None:
+            pre = tuple(prefixes)
+            wanted = {p for p in wanted if p.startswith(pre)} if pre else set()
         paths = [versions[p][1] for p in sorted(wanted)]
         if not paths:
             df = self.spark.createDataFrame([], self.schema)
@@ -117,7 +123,8 @@ class VersionedTable:
         """
         markers = touched.select(F.col(PART).cast("string").alias(PART)).distinct().withColumn(
             "_empty", F.lit(True))
-        rows = df.select(F.col(PART).cast("string").alias(PART), *self.columns).withColumn(
+        rows = df.select(F.col(PART).cast("string").alias(PART),
+                         *[F.col(c).cast(self.types[c]).alias(c) for c in self.columns]).withColumn(
             "_empty", F.lit(None).cast("boolean"))
         out = rows.unionByName(markers, allowMissingColumns=True).withColumn(f"{PART}_dir", F.col(PART))
         (out.write.mode("overwrite").partitionBy(f"{PART}_dir")

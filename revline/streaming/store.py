@@ -134,3 +134,11 @@ class VersionedTable:
 def bucket_of(col, buckets: int):
     """Hash bucket of a key column, as text."""
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("string")
+
+
+def order_range_of(col, width: int = 100_000):
+    """Range bucket of a key that starts with an increasing order number
+    ('4000004440-000030'): the order number divided by ``width``. New orders
+    then land in the newest few partitions instead of in every hash bucket."""
+    number = F.regexp_extract(col, r"^([0-9]+)", 1).try_cast("decimal(38,0)")
+    return F.coalesce(F.floor(number / F.lit(width)).cast("string"), F.lit("other"))

@@ -84,8 +84,10 @@ def test_ratings_stream_equals_batch(spark):
 
 
 def test_monthly_stream_equals_batch(spark):
+    from revline.streaming.store import order_range_of
     f = _story(spark)
-    job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4)
+    job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4,
+                     key_partition=lambda c: order_range_of(c, 10))
     _run_twice(spark, f, job, "arrived_at")
     rows = monthly.monthly_rows(typed.type_transactions(cleaned(f)))
     expected = monthly.monthly_class(rows, "Basic Forecast").unionByName(monthly.monthly_class(rows, "PEAK")) \

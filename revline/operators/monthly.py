@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revline.functions import parsing, periods
 from revline.schema import ARRIVAL_ORDER
-from revline.settings import BASELINE, PEAK, PORTFOLIO, TSC, ReportSettings
+from revline.settings import BASELINE, PEAK, TSC, ReportSettings
 
 REPORT_COLUMNS = ("period", "net_value", "is_tsc", "is_peak", "basis", "portfolio")
 DEFAULTS = ReportSettings()

@@ -61,19 +61,6 @@ def quarterly_class(rows: DataFrame, basis: str, keys: Sequence[str] = ()) -> Da
                     F.lit(basis + QUARTER_SUFFIX).alias("basis"), F.lit("").alias("portfolio")))
 
 
-def quarterly_classes(rows: DataFrame, keys: Sequence[str] = (),
-                      classes: Sequence[str] = MONTHLY_CLASSES) -> DataFrame:
-    """All quarterly class sums in one aggregation over (keys, label, quarter)."""
-    src = rows.where(F.col("basis").isin(*classes) & (F.col("portfolio") == ""))
-    return (src.groupBy(*keys, "basis", periods.quarter_start(F.col("period")).alias("q"))
-            .agg(F.sum("net_value").cast(parsing.AMOUNT).alias("net_value"),
-                 F.max_by(F.struct("period", "is_tsc", "is_peak"), F.col("period")).alias("last"))
-            .select(*keys, F.col("last.period").alias("period"), "net_value",
-                    F.col("last.is_tsc").alias("is_tsc"), F.col("last.is_peak").alias("is_peak"),
-                    F.concat(F.col("basis"), F.lit(QUARTER_SUFFIX)).alias("basis"),
-                    F.lit("").alias("portfolio")))
-
-
 def portfolio_quarter_end(rows: DataFrame, keys: Sequence[str] = (),
                           portfolio: str = PORTFOLIO) -> DataFrame:
     """Running category totals sampled at months 3, 6, 9 and 12 (never summed)."""

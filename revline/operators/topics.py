@@ -61,14 +61,6 @@ def valid_records(records: DataFrame, key: str = RECORD_KEY) -> DataFrame:
     return v.where(F.col("reason").isNull()).withColumn(key, F.col("fields")[key])
 
 
-def record_field_names(records: DataFrame, key: str = RECORD_KEY) -> list[str]:
-    """Every field name seen in valid records, in first-seen order of the sorted
-    names. The result is as large as the schema, not the data."""
-    names = (valid_records(records, key).select(F.explode(F.map_keys("fields")).alias("f"))
-             .distinct().orderBy("f"))
-    return [r.f for r in names.collect() if r.f != key]
-
-
 def upsert_records(records: DataFrame, fields: Sequence[str], key: str = RECORD_KEY,
                    order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """One row per key: the newest valid record's fields as text columns.

@@ -38,11 +38,6 @@ def type_transactions(clean: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", reason)
 
 
-def accepted(typed: DataFrame) -> DataFrame:
-    """Typed rows whose date and amount could be read."""
-    return typed.where(F.col("reject_reason").isNull())
-
-
 def rejected(typed: DataFrame) -> DataFrame:
     """Typed rows set aside, with their reason."""
     return typed.where(F.col("reject_reason").isNotNull())

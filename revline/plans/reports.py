@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revline.operators import forecast, monthly, quarterly, report_text
 from revline.plans.transactions import typed_rows

@@ -7,7 +7,6 @@ work partitions by store and grows linearly with the number of stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revline.operators import forecast, quarterly
 from revline.plans.reports import forecast_report

@@ -77,6 +77,9 @@ def test_ingest_lands_by_header_quarantines_and_archives(spark):
     assert {"transaction_data_a.csv", "transaction_data_b.csv", "transaction_data_old.csv"} <= finished
     again, _ = ingest.ingest_available(spark, root, work)
     assert again.count() == 2
+    audit = {r.source_file: (r.landed_lines, r.quarantined_lines) for r in ingest.file_audit(spark, work).collect()}
+    assert audit == {"transaction_data_a.csv": (1, 1), "transaction_data_b.csv": (1, 0),
+                     "transaction_data_empty.csv": (0, 0)}
 
 
 def test_double_text_has_no_exponent(spark):

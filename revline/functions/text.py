@@ -24,13 +24,15 @@ def blank_placeholder(c: Column, token: str) -> Column:
 def rename_whole_values(c: Column, mapping: Mapping[str, str]) -> Column:
     """Replace a cell whose whole value is a key of ``mapping`` by its value.
 
-    The lookup is a literal map, so it costs one hash probe per cell and stays
-    inside whole-stage code generation.
+    Both the membership test and the lookup are literals, so the expression
+    stays inside whole-stage code generation.
     """
     if not mapping:
         return c
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.coalesce(F.try_element_at(lookup, c), c)
+    # The membership test becomes a hashed set lookup, so the common case
+    # (no rename) skips the map probe.
+    return F.when(c.isin(*mapping.keys()), F.try_element_at(lookup, c)).otherwise(c)
 
 
 def empty_if_null(c: Column) -> Column:

@@ -50,13 +50,22 @@ def fill_missing_text(df: DataFrame, fields: Sequence[str] = BUSINESS_FIELDS) ->
 def clean_fields(df: DataFrame, fields: Sequence[str] = BUSINESS_FIELDS,
                  mapping: Mapping[str, str] = COUNTRY_RENAMES,
                  token: str = PLACEHOLDER) -> DataFrame:
-    """Amounts, placeholders, country names, nulls, in that order, in one projection."""
+    """Amounts, placeholders, country names, nulls, in that order, in one projection.
+
+    When no rename touches the placeholder (neither as old nor as new value),
+    blanking it and renaming are one lookup in a single literal map, so each
+    cell costs one map probe: ``coalesce(map[x], x, '')``.
+    """
     wanted = set(fields)
+    independent = token not in mapping and token not in mapping.values() and "" not in mapping
+    lookup = {token: "", **mapping} if independent else None
 
     def clean(name: str):
         c = F.col(name)
         if name == "net_value_calculated":
             c = text.german_amount_to_dot(c)
+        if lookup is not None:
+            return text.empty_if_null(text.rename_whole_values(c, lookup)).alias(name)
         c = text.blank_placeholder(c, token)
         c = text.rename_whole_values(c, mapping)
         return text.empty_if_null(c).alias(name)

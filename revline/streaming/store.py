@@ -142,3 +142,20 @@ def order_range_of(col, width: int = 100_000):
     then land in the newest few partitions instead of in every hash bucket."""
     number = F.regexp_extract(col, r"^([0-9]+)", 1).try_cast("decimal(38,0)")
     return F.coalesce(F.floor(number / F.lit(width)).cast("string"), F.lit("other"))
+
+
+class BatchCache:
+    """DataFrames persisted for one micro-batch, released when it is done."""
+
+    def __init__(self):
+        self.items: list[DataFrame] = []
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        self.items.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.items:
+            df.unpersist()
+        self.items.clear()

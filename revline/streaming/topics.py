@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revline.operators import topics
 from revline.operators.settle import latest_by_key
-from revline.streaming.store import PART, Commits, VersionedTable, bucket_of
+from revline.streaming.store import PART, BatchCache, Commits, VersionedTable, bucket_of
 
 RECORD_SCHEMA = "postgres_pk string, published_at timestamp_ntz, kafka_offset bigint, fields map<string,string>"
 DEAD_SCHEMA = "topic string, kafka_offset bigint, reason string"
@@ -34,8 +34,8 @@ class TopicUpsertJob:
     def table(self, topic: str) -> VersionedTable:
         return VersionedTable(self.spark, os.path.join(self.root, "tables", topic), RECORD_SCHEMA, self.commits)
 
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        kept = topics.persist_records(batch, self.pattern).persist()
+    def step(self, batch: DataFrame, batch_id: int, cache: BatchCache) -> None:
+        kept = cache(topics.persist_records(batch, self.pattern))
         dead = topics.dead_letters(kept).withColumn(
             PART, bucket_of(F.concat_ws("/", "topic", F.col("kafka_offset").cast("string")), self.buckets))
         touched = dead.select(PART).distinct()
@@ -58,8 +58,12 @@ class TopicUpsertJob:
     def _run(self, batch: DataFrame, batch_id: int) -> None:
         if self.commits.done(batch_id):
             return
-        self.step(batch, batch_id)
-        self.commits.commit(batch_id)
+        cache = BatchCache()
+        try:
+            self.step(batch, batch_id, cache)
+            self.commits.commit(batch_id)
+        finally:
+            cache.release()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = False,
               interval: str = "3 seconds") -> StreamingQuery:

@@ -103,3 +103,11 @@ def test_topic_stream_equals_batch(spark):
     assert Counter(map(tuple, job.leads().collect())) == Counter(map(tuple, topics.leads(recs).collect()))
     assert Counter(map(tuple, job.dead_letters().collect())) == Counter(
         map(tuple, topics.dead_letters(topics.persist_records(recs)).collect()))
+
+
+def test_one_table_per_persist_topic(spark):
+    from revline.sources.topic_tables import read_topic_table, write_persist_tables
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "topics")
+    write_persist_tables(_records(spark), root)
+    assert sorted(os.listdir(root)) == ["_SUCCESS", "topic=crm_account_persist", "topic=lead_persist"]
+    assert read_topic_table(spark, root, "lead_persist").count() == 2

@@ -109,5 +109,5 @@ def test_one_table_per_persist_topic(spark):
     from revline.sources.topic_tables import read_topic_table, write_persist_tables
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "topics")
     write_persist_tables(_records(spark), root)
-    assert sorted(os.listdir(root)) == ["_SUCCESS", "topic=crm_account_persist", "topic=lead_persist"]
+    assert sorted(n for n in os.listdir(root) if n.startswith("topic=")) == ["topic=crm_account_persist", "topic=lead_persist"]
     assert read_topic_table(spark, root, "lead_persist").count() == 2

@@ -18,6 +18,7 @@ RECORDS = "topic string, kafka_offset bigint, published_at timestamp_ntz, record
 
 
 def _records(spark):
+    # Topic records made up for the tests, including a truncated and a null value.
     t = dt.datetime(2019, 1, 1)
     rows = [
         ("crm_account_persist", 0, t, "1", '{"postgres_pk": "1", "account_name": "Kunde 1"}'),
@@ -63,7 +64,8 @@ def _run_twice(spark, df, job, order_col):
 
 
 def _story(spark):
-    """Corrections, exact redeliveries, late rows and an account that becomes invalid."""
+    """Made-up deliveries: corrections, exact redeliveries, late rows and an
+    account that becomes invalid."""
     rows = [{"pk": "p1", "account_id": "1000042", "net_value_calculated": "100,00"},
             {"pk": "p2", "account_id": "0001000042", "net_value_calculated": "50,00", "sales_date": "01.02.2018"},
             {"pk": "p3", "account_id": "2000001", "tsc": "True"},

@@ -51,13 +51,25 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return hashes * _MIX
 
 
-def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weight-table places of all features of the texts in a UTF-8 buffer, and where each text's begin plus the end."""
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts in a UTF-8 buffer start and end. No word reaches over two texts."""
     word = np.concatenate([[False], ~_WHITE[data], [False]])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
-    starts = np.flatnonzero(word[1:] & (~word[:-1] | cut))
-    ends = np.flatnonzero(word[:-1] & (~word[1:] | cut))
+    return np.flatnonzero(word[1:] & (~word[:-1] | cut)), np.flatnonzero(word[:-1] & (~word[1:] | cut))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, with A to Z in lower case, and where each text's begin plus the end."""
+    starts, ends = _word_edges(data, offsets)
+    lower = data + 32 * ((data >= ord("A")) & (data <= ord("Z"))).astype(np.uint8)
+    hashes = _run_hashes(lower, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    return hashes.view(np.int64), np.searchsorted(starts, offsets)
+
+
+def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight-table places of all features of the texts in a UTF-8 buffer, and where each text's begin plus the end."""
+    starts, ends = _word_edges(data, offsets)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     first = np.searchsorted(starts, offsets)

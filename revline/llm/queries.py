@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import main_text, mixing, neighbours, packing, quality, repeats, simhash, url_filter
+from revline.llm import main_text, mixing, neighbours, packing, quality, repeats, search, simhash, url_filter
 from revline.llm.storage import stored
 
 GOOD_SCORE = 0.7
@@ -18,6 +18,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches for every twentieth document, whose whole text is the query."""
+    return search.search(table(spark, folder, "documents"), F.col("doc_id") % 20 == 0)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"))

@@ -26,8 +26,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from revline.llm.text_buffers import slices
 
-CACHED_WORDS = 2_000_000
-SLICE_BYTES = 8 << 20
+#: Most entries that a task's process keeps of each kind: whole words are cheap to put together again, parts are not.
+CACHED_WORDS, CACHED_PARTS = 300_000, 700_000
+MERGED_AT_ONCE = 1000
+SLICE_BYTES = 3 << 20
 ROWS_PER_RANKING = 50_000
 
 
@@ -60,9 +62,11 @@ class WordIds:
         distinct = words.dictionary.to_pylist()
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
+        if len(self.parts) > CACHED_PARTS:
             self.parts.clear()
-        self._learn([w for w in distinct if w not in self.words])
-        found = [self.words[w] for w in distinct]
+        # A word that is a part by itself needs no entry of its own.
+        self._learn([w for w in distinct if w not in self.parts and w not in self.words])
+        found = [self.parts.get(w) or self.words[w] for w in distinct]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         table, begin = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
         place = words.indices.to_numpy()
@@ -71,16 +75,22 @@ class WordIds:
         rows = split.offsets.to_numpy()
         return ids, ends[rows - rows[0]]
 
-    def _learn(self, new: list[str]) -> None:
+    def _split(self, word: str) -> list[str]:
         # A capital sigma has two lower-case forms in Python, but one for the tokenizer.
-        split = [self.find_parts(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in new]
+        text = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower()
+        return [text] if text.isalpha() else self.find_parts(text)
+
+    def _learn(self, new: list[str]) -> None:
+        split = [self._split(w) for w in new]
         unseen = list({p for parts in split for p in parts if p not in self.parts})
-        for part, found in zip(unseen, self.merger.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.parts[part] = _packed(found.ids)
+        for at in range(0, len(unseen), MERGED_AT_ONCE):
+            some = unseen[at:at + MERGED_AT_ONCE]
+            for part, found in zip(some, self.merger.encode_batch_fast(some, add_special_tokens=False)):
+                self.parts[part] = _packed(found.ids)
         for word, parts in zip(new, split):
             if any(s in word for s in self.special):
                 self.words[word] = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-            else:
+            elif parts != [word]:
                 self.words[word] = b"".join([self.parts[p] for p in parts])
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(18,2)"
 ACCOUNT_KEY = "decimal(38,0)"
 
-_DATE_SHAPE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
-_AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_COUNT_SHAPE = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+_DATE_SHAPE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
+_AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_COUNT_SHAPE = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def sales_date(c: Column) -> Column:

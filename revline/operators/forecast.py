@@ -118,9 +118,14 @@ def _with_scenarios(series: DataFrame, scenarios: Sequence[Scenario]) -> DataFra
     return series.withColumn("sc", F.explode(lit))
 
 
-def _states_expr(n: int, L: int, K: int) -> str:
-    init = (f"named_struct('s', array(CAST(NULL AS DOUBLE), {_level_expr()}), "
+def _start_expr(L: int, K: int) -> str:
+    """Level, trend and seasons before the first step; they depend on the series alone."""
+    return (f"named_struct('s', array(CAST(NULL AS DOUBLE), {_level_expr()}), "
             f"'b', array(CAST(NULL AS DOUBLE), {_trend_expr(L)}), 'i', {_season_expr(L, K)})")
+
+
+def _states_expr(n: int, L: int, K: int, init: str | None = None) -> str:
+    init = init or _start_expr(L, K)
     level = (f"CASE WHEN t >= {L} THEN try_divide(sc.alpha * y[t], acc.i[t - {L}]) ELSE sc.alpha * y[t] END"
              f" + (1D - sc.alpha) * (acc.s[t - 1] + acc.b[t - 1])")
     step = (f"(acc, t) -> transform(array({level}), s -> named_struct("
@@ -205,8 +210,9 @@ def _params(alpha, beta, gamma) -> F.Column:
 
 def parameter_grid(values: Sequence[float]) -> F.Column:
     """Every (alpha, beta, gamma) with each taken from ``values``."""
-    return F.explode(F.array(*[_params(F.lit(a), F.lit(b), F.lit(g))
-                               for a in values for b in values for g in values]))
+    v = "array(" + ", ".join(f"{float(x)!r}D" for x in values) + ")"
+    point = "named_struct('name', 'fit', 'alpha', a, 'beta', b, 'gamma', c, 'uplift', 0D)"
+    return F.expr(f"explode(flatten(transform({v}, a -> flatten(transform({v}, b -> transform({v}, c -> {point}))))))")
 
 
 def _neighbours(best: str, step: float) -> F.Column:
@@ -221,50 +227,52 @@ def _neighbours(best: str, step: float) -> F.Column:
 
 def _best_fit(candidates: DataFrame, keys: Sequence[str], n: int, L: int, K: int, m: int) -> DataFrame:
     """Per key, the candidate ``sc`` with the least in-sample squared error."""
-    st = candidates.withColumn("st", F.expr(_states_expr(n, L, K)))
+    st = candidates.withColumn("st", F.expr(_states_expr(n, L, K, "start")))
     st = st.withColumn("st", F.when(F.expr(_valid_expr()), F.col("st")))
     f = st.withColumn("f", F.expr(_forecast_expr(n, L, m)))
     sse = F.expr(f"aggregate(sequence({L}, {n - 1}), 0D, (a, t) -> a + pow(f[t] - y[t], 2))")
-    scored = f.select(*keys, "y", *(["tsc_offset"] if "tsc_offset" in candidates.columns else []),
+    scored = f.select(*keys, "y", "start", *(["tsc_offset"] if "tsc_offset" in candidates.columns else []),
                       "sc", sse.alias("sse"), F.expr(f"f[{n}]").alias("next_forecast"))
     # Rank unusable fits last instead of filtering them: a filter on ``sse``
     # would be pushed below the projections and re-evaluate the whole fold.
     rank = F.when(F.col("sse").isNull() | F.isnan("sse"), F.lit(float("inf"))).otherwise(F.col("sse"))
     return scored.groupBy(*keys).agg(
-        F.first("y").alias("y"),
+        F.first("y").alias("y"), F.first("start").alias("start"),
         F.min_by(F.struct("sc", "sse", "next_forecast"), rank).alias("b"))
 
 
 def fit_smoothing_parameters(series: DataFrame, keys: Sequence[str] = (),
                              settings: ForecastSettings = DEFAULTS,
-                             coarse: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9),
-                             step: float = 0.1) -> DataFrame:
+                             grid: Sequence[float] = tuple(k / 10 for k in range(1, 10)),
+                             step: float = 0.05) -> DataFrame:
     """Per series: smoothing parameters (alpha level, beta season, gamma trend)
     fitted to its own history, with the in-sample error and the next-quarter
-    prediction they give.
+    prediction they give. All are null for a series without a usable fit.
 
     The fit minimises the squared error of the in-sample fixed-lead
-    predictions: first over a coarse grid, then over the 27 points one
-    ``step`` around each series' best coarse point. Each stage fans every
-    series out to a fixed number of candidates and keeps the best with one
-    aggregation per key (``min_by``), reduced map-side before the shuffle.
+    predictions: over every point of the grid, then over the 27 points one
+    ``step`` around each series' best. Starting values are computed once per
+    series, and the best point is kept by one aggregation per key
+    (``min_by``), reduced map-side before the shuffle.
     """
     n, L, K, m = _check(settings)
     # Candidates multiply the work per series. Spread the series over an
     # explicit number of partitions first: adaptive execution would otherwise
     # pack the small, pre-fan-out series into a handful of tasks.
     parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = series.select(*keys, "y")
+    spread = series.select(*keys, "y", F.expr(_start_expr(L, K)).alias("start"))
     spread = spread.repartition(parts, *keys) if keys else spread
-    first = _best_fit(spread.withColumn("sc", parameter_grid(coarse)), keys, n, L, K, m)
-    fine = first.select(*keys, "y", _neighbours("b.sc", step).alias("sc"))
+    first = _best_fit(spread.withColumn("sc", parameter_grid(grid)), keys, n, L, K, m)
+    fine = first.select(*keys, "y", "start", _neighbours("b.sc", step).alias("sc"))
     fine = fine.repartition(parts, *keys) if keys else fine
     best = _best_fit(fine, keys, n, L, K, m)
     points = n - L
-    return best.select(*keys, F.col("b.sc.alpha").alias("alpha_level"), F.col("b.sc.beta").alias("beta_season"),
-                       F.col("b.sc.gamma").alias("gamma_trend"), F.col("b.sse").alias("sse"),
-                       F.sqrt(F.col("b.sse") / points).alias("rmse"), F.lit(points).alias("points"),
-                       F.col("b.next_forecast").alias("next_forecast"))
+    usable = F.col("b.sse").isNotNull() & ~F.isnan("b.sse") & (F.col("b.sse") < float("inf"))
+    return best.select(*keys, F.when(usable, F.col("b")).alias("b")).select(
+        *keys, F.col("b.sc.alpha").alias("alpha_level"), F.col("b.sc.beta").alias("beta_season"),
+        F.col("b.sc.gamma").alias("gamma_trend"), F.col("b.sse").alias("sse"),
+        F.sqrt(F.col("b.sse") / points).alias("rmse"), F.lit(points).alias("points"),
+        F.col("b.next_forecast").alias("next_forecast"))
 
 
 def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),

@@ -8,7 +8,7 @@ that one very large account does not land whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revline.functions import parsing, weights
@@ -65,10 +65,14 @@ def segmentation_rows(clean: DataFrame, rules: SegmentationRules = RULES) -> Dat
         "sap_relation", "number_of_employees", "industry",
         parsing.sales_date(F.col("sales_date")).alias("sales_date"),
     )
-    reason = (F.when(F.col("account_key").isNull(), F.lit("account_id"))
-              .when(F.col("net_value").isNull(), F.lit("net_value"))
-              .when(F.col("txn_count").isNull(), F.lit("txn_count")))
-    return rows.withColumn("reject_reason", reason)
+    return rows.withColumn("reject_reason", reject_reason(F.col("account_key"), F.col("net_value"), F.col("txn_count")))
+
+
+def reject_reason(account_key: Column, net_value: Column, txn_count: Column) -> Column:
+    """Why segmentation cannot use a row, or null."""
+    return (F.when(account_key.isNull(), F.lit("account_id"))
+            .when(net_value.isNull(), F.lit("net_value"))
+            .when(txn_count.isNull(), F.lit("txn_count")))
 
 
 def valid_segmentation_rows(clean: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:

@@ -21,7 +21,7 @@ LEAD_FIELDS = ("lead_id", "email_domain", "score", "stage", "updated_at", "campa
 
 def whole_match(c: Column, pattern: str) -> Column:
     """True when the whole text matches ``pattern`` (case-sensitive)."""
-    return c.rlike(f"^(?:{pattern})$")
+    return c.rlike(f"^(?:{pattern})\\z")
 
 
 def persist_records(records: DataFrame, pattern: str = PERSIST_PATTERN) -> DataFrame:
@@ -35,10 +35,12 @@ def persist_records(records: DataFrame, pattern: str = PERSIST_PATTERN) -> DataF
 
 def parsed_fields(value: Column) -> Column:
     """The record's top-level fields as a text map, or null unless the value is
-    one complete JSON object. Numbers keep their digits as text."""
-    m = F.from_json(value, "map<string,string>")
-    t = F.trim(value)
-    return F.when(t.startswith("{") & t.endswith("}"), m)
+    one complete JSON object. Numbers keep their digits as text.
+
+    The value is parsed as the only element of an array, so text after the object or a second object makes it invalid.
+    """
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, one[0])
 
 
 def with_validation(records: DataFrame, key: str = RECORD_KEY) -> DataFrame:

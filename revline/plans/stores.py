@@ -7,11 +7,12 @@ work partitions by store and grows linearly with the number of stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revline.operators import forecast, quarterly
 from revline.plans.reports import forecast_report
-from revline.settings import BASELINE, PEAK, TSC
-from revline.sources.tables import month_report
+from revline.settings import BASELINE, PEAK, TSC, ForecastSettings
+from revline.sources.tables import month_report, month_report_2020
 
 KEYS = ["store_id"]
 
@@ -98,3 +99,26 @@ def store_quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def fit_smoothing_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: Holt-Winters smoothing parameters fitted to its own history."""
     return forecast.fit_smoothing_parameters(forecast.dense_series(_quarters(spark, folder), KEYS), KEYS)
+
+
+def store_forecast_accuracy(spark: SparkSession, folder: str, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Per store: the scenario forecasts for 2020Q1 from the reports before it, the forecast with parameters fitted to
+    the store, and the quarter's actual baseline revenue.
+
+    The fitted forecast takes uplift and TSC offset from the median scenario. It and the parameters are null for a store
+    without a usable fit; the actual value is null for a store without baseline revenue in that quarter.
+    """
+    inputs = _inputs(spark, folder)
+    low, median, high = settings.scenarios
+    fixed = forecast.scenario_forecast(inputs, KEYS, settings).groupBy("store_id").agg(
+        *[F.max(F.when(F.col("basis") == s.name, F.col("net_value"))).alias(f"forecast_{name}")
+          for s, name in ((low, "min"), (median, "median"), (high, "max"))])
+    fitted = forecast.fit_smoothing_parameters(inputs, KEYS, settings)
+    value = F.lit(float(median.uplift)) + F.col("tsc_offset").cast("double") + F.col("next_forecast")
+    later = quarterly.report_rows(month_report_2020(spark, folder), "store_id")
+    actual = quarterly.quarterly_class(later, BASELINE, KEYS).select("store_id", F.col("net_value").alias("actual"))
+    return (inputs.select("store_id", "tsc_offset").join(fixed, "store_id").join(fitted, "store_id")
+            .join(actual, "store_id", "left")
+            .select("store_id", "actual", "forecast_min", "forecast_median", "forecast_max", value.alias("forecast_fitted"),
+                    F.col("alpha_level").alias("alpha"), F.col("beta_season").alias("beta"),
+                    F.col("gamma_trend").alias("gamma")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.operators import cleaning, settle, typed
+from revline.functions import parsing, weights
+from revline.operators import cleaning, segmentation, settle, typed
 from revline.schema import BUSINESS_FIELDS, DELIVERY_FIELDS
 from revline.sources.tables import transaction_feed
 
@@ -71,10 +72,11 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each job sets aside, by job and reason: the month summary rejects
     unreadable dates and amounts; segmentation rejects non-numeric account ids,
     amounts and counts (internal accounts are excluded, not rejected)."""
-    from revline.operators import segmentation
-    clean = cleaned(transaction_feed(spark, folder))
-    months = typed.rejected(typed.type_transactions(clean)).select(
-        F.lit("month_summary").alias("job"), F.col("reject_reason").alias("reason"))
-    seg = segmentation.segmentation_rows(clean).where(F.col("reject_reason").isNotNull()).select(
-        F.lit("segmentation").alias("job"), F.col("reject_reason").alias("reason"))
-    return months.unionByName(seg).groupBy("job", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = typed.type_transactions(cleaned(transaction_feed(spark, folder)))
+    account = F.col("account_id")
+    segmentation_reason = F.when(weights.is_kept_account(account, segmentation.RULES), segmentation.reject_reason(
+        parsing.account_key(account), F.col("net_value"), F.col("txn_count")))
+    reasons = F.array(F.struct(F.lit("month_summary").alias("job"), F.col("reject_reason").alias("reason")),
+                      F.struct(F.lit("segmentation").alias("job"), segmentation_reason.alias("reason")))
+    return (rows.select(F.explode(reasons).alias("r")).select("r.*").where("reason IS NOT NULL")
+            .groupBy("job", "reason").agg(F.count(F.lit(1)).alias("n_rows")))

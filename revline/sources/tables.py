@@ -36,6 +36,11 @@ def month_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "month_report")
 
 
+def month_report_2020(spark: SparkSession, folder: str) -> DataFrame:
+    """The stores' monthly reports of the quarter after ``month_report``, in the same layout."""
+    return read_table(spark, folder, "month_report_2020")
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
               predicate: str | None = None, partition_column: str | None = None,
               bounds: tuple[int, int] | None = None, partitions: int = 1,

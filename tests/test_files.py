@@ -82,6 +82,34 @@ def test_ingest_lands_by_header_quarantines_and_archives(spark):
                      "transaction_data_empty.csv": (0, 0)}
 
 
+def test_ingest_loses_no_file(spark):
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    row = "01.01.2019;01.01.2019;7;1,00"
+    _write(root, "inbox/transaction_data_new.csv", [HEADER, row])
+    ingest.ingest_available(spark, root, work)
+    _write(root, "inbox/transaction_data_old.csv", [HEADER, row], 86_400)
+    _write(root, "inbox/transaction_data 3+ü%.csv", [HEADER, row])
+    _write(root, "inbox/transaction_data_4.csv", [HEADER + ";Currency;currency;source_file", row + ";EUR;usd;x"])
+    landed, _ = ingest.ingest_available(spark, root, work)
+    rows = {r.source_file: r.asDict() for r in landed.collect()}
+    assert set(rows) == {"transaction_data_new.csv", "transaction_data_old.csv", "transaction_data 3+ü%.csv", "transaction_data_4.csv"}
+    assert set(rows) == set(os.listdir(os.path.join(root, "inbox", "finished")))
+    last = rows["transaction_data_4.csv"]
+    assert last["currency"] == "EUR" and {"usd", "x"} <= set(last.values())
+
+
+def test_report_from_files_takes_the_last_row_of_a_key(spark):
+    from revline.plans.dropped_files import report_from_dropped_files
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    header = "SalesOrderNo;SalesDate;NetValueCalculated;TSC;NetValue >=9000;AccountId"
+    _write(root, "inbox/transaction_data_b.csv", [header, "1;05.02.2019;500.000,00;False;False;7", ";05.02.2019;9,00;False;False;7"], 1_550_000_000)
+    _write(root, "inbox/transaction_data_a.csv", [header, "1;05.02.2019;700.000,00;False;False;7", "2;06.02.2019;1,50;False;False;7"], 1_560_000_000)
+    for _ in range(2):
+        report = report_from_dropped_files(spark, root, work).where("basis = 'Basic Forecast'").collect()
+        assert [(str(r.period), str(r.net_value)) for r in report] == [("2019-02-01", "700001.50")]
+    assert spark.read.parquet(os.path.join(work, "without_key")).count() == 1
+
+
 def test_double_text_has_no_exponent(spark):
     vals = [1930329.36491979, 19303293.649197903, 1e21, -1.5e-5, 300000.0]
     df = spark.createDataFrame([(v,) for v in vals], "x double")

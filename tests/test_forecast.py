@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revline.operators import forecast, quarterly
 from revline.plans.reports import forecast_report
+from revline.settings import ForecastSettings
 
 SERIES = [1558284.73, 1474831.80, 1448543.45, 1431204.73, 1591508.15, 1509666.01, 1500237.92, 1507316.87]
 EXPECTED = {"Forecast Min": 1905821.2219514693, "Forecast Median": 1930329.36491979,
@@ -63,11 +64,32 @@ def test_golden_quarter_report_gives_published_forecast(spark):
     assert cents["Forecast Median"] == D("1930329.36")
 
 
-def test_fitted_parameters_are_in_range(spark, series):
-    fit = forecast.fit_smoothing_parameters(series, ["k"], coarse=(0.25, 0.75), step=0.25).collect()
-    by_key = {r.k: r for r in fit}
-    assert 0 < by_key[1].alpha_level < 1 and by_key[1].sse is not None
-    assert by_key[2].sse is None or by_key[2].sse != by_key[2].sse or by_key[2].alpha_level is not None
+def squared_error(y, alpha, beta, gamma):
+    """The in-sample error of one parameter set, step by step."""
+    level, trend = [None, y[0]], [None, sum(y[4 + j] - y[j] for j in range(4)) / 16]
+    season = [sum(y[k + j] / (sum(y[k:k + 4]) / 4) for k in (0, 4)) / 2 for j in range(4)]
+    for t in range(2, 8):
+        now = alpha * y[t] / (season[t - 4] if t >= 4 else 1) + (1 - alpha) * (level[t - 1] + trend[t - 1])
+        trend.append(gamma * (now - level[t - 1]) + (1 - gamma) * trend[t - 1])
+        level.append(now)
+        if t >= 4:
+            season.append(beta * y[t] / now + (1 - beta) * season[t - 4])
+    lead = ForecastSettings().lead
+    guess = [(level[t - lead] + lead * trend[t - lead]) * season[t - 4 if t > lead + 1 else 1]
+             if t > lead else 0 for t in range(8)]
+    return sum((guess[t] - y[t]) ** 2 for t in range(4, 8))
+
+
+def test_fit_is_at_least_as_good_as_the_whole_grid(spark):
+    histories = {1: [9.0, 7.0, 8.0, 14.0, 10.0, 9.0, 9.5, 16.0], 2: [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0], 3: [0.0] * 8}
+    series = spark.createDataFrame(list(histories.items()), "k int, y array<double>")
+    fit = {r.k: r for r in forecast.fit_smoothing_parameters(series, ["k"]).collect()}
+    grid = [k / 10 for k in range(1, 10)]
+    for k in (1, 2):
+        own = squared_error(histories[k], fit[k].alpha_level, fit[k].beta_season, fit[k].gamma_trend)
+        assert fit[k].sse == pytest.approx(own)
+        assert own <= min(squared_error(histories[k], a, b, c) for a in grid for b in grid for c in grid) * (1 + 1e-9)
+    assert fit[3].alpha_level is fit[3].sse is fit[3].next_forecast is None
 
 
 def test_single_pass_report_equals_its_parts(spark, sf_small):

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from builders import clean_feed, feed
+from revline.functions import parsing
 from revline.operators import cleaning, monthly, quarterly, segmentation, settle, typed
 from revline.schema import BUSINESS_FIELDS
 
@@ -138,3 +139,17 @@ def test_quarter_labels_and_quarter_end_sampling(spark):
     peak = q.where("basis = 'PEAK Quartal'").first()
     assert str(peak.period) == "2018-04-01" and peak.net_value == D("5.00")
     assert q.where("portfolio = 'Database Quartal'").count() == 0
+
+
+def test_only_one_whole_json_object_is_a_record(spark):
+    from revline.operators.topics import parsed_fields
+    good = ['{"postgres_pk":"1"}', '\t{"postgres_pk": 1}\n', ' {"postgres_pk":"1","a":"}]"} ', '{}']
+    bad = ['{"postgres_pk":"1"} x}', '{"postgres_pk":"1"}{"a":1}', '{"a":1},{"b":2}', "{'postgres_pk':'1'}", "[1]", "", None, '{"a":1', "7"]
+    rows = spark.createDataFrame([(t, t in good) for t in good + bad], "t string, good boolean")
+    assert rows.where(parsed_fields(F.col("t")).isNotNull() != F.col("good")).collect() == []
+
+
+def test_line_ends_are_no_digits(spark):
+    row = spark.createDataFrame([("7\n",)], "t string").select(
+        parsing.account_key(F.col("t")), parsing.whole_count(F.col("t")), parsing.sales_date(F.lit("1.2.2019\n"))).first()
+    assert tuple(row) == (None, None, None)

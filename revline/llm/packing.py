@@ -15,6 +15,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,8 +99,10 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-#: What this process has learnt, by tokenizer file; later tasks of the same worker go on with it.
-_word_ids: dict[str, WordIds] = {}
+@lru_cache(1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """What this process has learnt of a tokenizer; later tasks of the same worker go on with it."""
+    return WordIds(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, id_column: str = "doc_id",
@@ -111,9 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _word_ids:
-            _word_ids[tokenizer_file] = WordIds(tokenizer_file)
-        known = _word_ids[tokenizer_file]
+        known = word_ids(tokenizer_file)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 ids, ends = known.of(part["text"])

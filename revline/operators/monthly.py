@@ -40,7 +40,7 @@ def filter_nonzero(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reject_reason").isNull() & (F.col("net_value") != 0)).select("pk", "net_value")
 
 
-def _revenue_classes() -> F.Column:
+def revenue_classes() -> F.Column:
     """The revenue classes of a row: baseline when both flags are false, peak
     and TSC when their flag is true (a row can be in both)."""
     tsc, peak = F.col("is_tsc"), F.col("is_peak")
@@ -53,7 +53,7 @@ def _revenue_classes() -> F.Column:
 
 def classify_revenue(monthly: DataFrame) -> DataFrame:
     """One row per (row, revenue class) the row belongs to."""
-    return monthly.select("pk", "period", "net_value", F.explode(_revenue_classes()).alias("basis"))
+    return monthly.select("pk", "period", "net_value", F.explode(revenue_classes()).alias("basis"))
 
 
 def filter_portfolio(monthly: DataFrame, portfolios: Sequence[str] = DEFAULTS.portfolios) -> DataFrame:
@@ -62,7 +62,7 @@ def filter_portfolio(monthly: DataFrame, portfolios: Sequence[str] = DEFAULTS.po
 
 def _series_tags(portfolios: Sequence[str]) -> F.Column:
     """(basis, portfolio) labels of every series a row feeds."""
-    classes = F.transform(_revenue_classes(), lambda b: F.struct(b.alias("basis"), F.lit("").alias("portfolio")))
+    classes = F.transform(revenue_classes(), lambda b: F.struct(b.alias("basis"), F.lit("").alias("portfolio")))
     cat = F.when(F.col("portfolio").isin(*portfolios),
                  F.array(F.struct(F.lit("").alias("basis"), F.col("portfolio").alias("portfolio")))
                  ).otherwise(F.array())
@@ -106,7 +106,7 @@ def _report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def monthly_class(monthly: DataFrame, basis: str, keys: Sequence[str] = ()) -> DataFrame:
     """Monthly totals of one revenue class ('Basic Forecast', 'PEAK' or 'TSC')."""
-    rows = monthly.where(F.array_contains(_revenue_classes(), basis))
+    rows = monthly.where(F.array_contains(revenue_classes(), basis))
     out = (rows.groupBy(*keys, "period")
            .agg(F.sum("net_value").alias("net_value"),
                 F.max_by(F.struct("is_tsc", "is_peak"), F.struct(*ARRIVAL_ORDER)).alias("flags"))

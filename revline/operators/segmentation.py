@@ -50,15 +50,15 @@ def canonical_accounts(clean: DataFrame, rules: SegmentationRules = RULES) -> Da
     return kept.select("pk", "account_id", parsing.account_key(F.col("account_id")).alias("account_key"))
 
 
-def segmentation_rows(clean: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:
-    """Kept rows typed for segmentation, each with a reject reason or null.
+def segmentation_rows(clean: DataFrame, rules: SegmentationRules = RULES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Kept rows typed for segmentation, each with a reject reason or null, and the ``extra`` columns as they are.
 
     A row is rejected when its account id is not a number ('account_id'), its
     amount cannot be read ('net_value') or its count is not a whole number
     ('txn_count').
     """
     rows = clean.where(weights.is_kept_account(F.col("account_id"), rules)).select(
-        *ARRIVAL_ORDER, "pk", "account_id",
+        *ARRIVAL_ORDER, *extra, "pk", "account_id",
         parsing.account_key(F.col("account_id")).alias("account_key"),
         parsing.exact_amount(F.col("net_value_calculated")).alias("net_value"),
         parsing.whole_count(F.col("number_of_transactions")).alias("txn_count"),
@@ -75,8 +75,9 @@ def reject_reason(account_key: Column, net_value: Column, txn_count: Column) ->
             .when(txn_count.isNull(), F.lit("txn_count")))
 
 
-def valid_segmentation_rows(clean: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:
-    return segmentation_rows(clean, rules).where(F.col("reject_reason").isNull())
+def valid_segmentation_rows(clean: DataFrame, rules: SegmentationRules = RULES,
+                            extra: tuple[str, ...] = ()) -> DataFrame:
+    return segmentation_rows(clean, rules, extra).where(F.col("reject_reason").isNull())
 
 
 def account_totals(rows: DataFrame) -> DataFrame:
@@ -172,9 +173,9 @@ def partial_accounts(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Account totals, first and last rows from partials of the same accounts."""
-    return partials.groupBy("account_key").agg(
+def combine_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Account totals, first and last rows from partials of the same (keys, account)."""
+    return partials.groupBy(*keys, "account_key").agg(
         F.sum("net_value").cast(parsing.AMOUNT).alias("net_value"),
         F.sum("txn_total").cast("bigint").alias("txn_total"),
         F.min_by("f", F.col("f.at")).alias("f"),
@@ -182,12 +183,12 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def rate_accounts(agg: DataFrame, rules: SegmentationRules = RULES) -> DataFrame:
+def rate_accounts(agg: DataFrame, rules: SegmentationRules = RULES, keys: tuple[str, ...] = ()) -> DataFrame:
     """Scores and ratings from account aggregates (net_value, txn_total, first
     row ``f`` and last row ``l``)."""
     agg = agg.withColumn("score", _score(rules))
     return agg.select(
-        "account_key", F.col("l.account_id").alias("account_id"),
+        *keys, "account_key", F.col("l.account_id").alias("account_id"),
         weights.rating(F.col("score"), rules).alias("rating"), "score",
         F.lit(1).alias("n_customers"), "net_value", "txn_total",
         F.col("l.txn_count").alias("last_txn_count"), F.col("l.sap_relation").alias("sap_relation"),

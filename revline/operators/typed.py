@@ -14,8 +14,8 @@ TYPED_COLUMNS = (
 )
 
 
-def type_transactions(clean: DataFrame) -> DataFrame:
-    """Date, exact amount, count and flags from clean text, with a reject reason.
+def type_transactions(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Date, exact amount, count and flags from clean text, with a reject reason and the ``extra`` columns as they are.
 
     Every row is kept; ``reject_reason`` is 'sales_date' or 'net_value' when
     that field cannot be read, so a job can set such rows aside.
@@ -31,7 +31,7 @@ def type_transactions(clean: DataFrame) -> DataFrame:
         parsing.flag(F.col("tsc")).alias("is_tsc"),
         parsing.flag(F.col("net_value_ge_9000")).alias("is_peak"),
         F.col("portfolio_category").alias("portfolio"),
-        "market_unit", "region",
+        "market_unit", "region", *extra,
     )
     reason = (F.when(F.col("sales_date").isNull(), F.lit("sales_date"))
               .when(F.col("net_value").isNull(), F.lit("net_value")))

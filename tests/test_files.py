@@ -151,3 +151,31 @@ def test_report_rows_append_to_a_database_table(spark):
     back = jdbc_scan(spark, url, "MONTH_REPORT", ["ID", "SALES_DATE"], "SALES_DATE >= '201907'",
                      partition_column="ID", bounds=(1, 12), partitions=3, properties=props)
     assert back.count() == 12 and back.rdd.getNumPartitions() == 3
+
+
+def test_feeds_share_an_inbox(spark):
+    root, work = _folder(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "inbox/marketo_transaction_data_1.csv", ["Id;Stage", '5;""', "6;;x"], 86_400)
+    landed, quarantine = ingest.ingest_feeds(spark, root, work)
+    rows = {(r.feed, r.source_file, r.line_no): (r.header, r.fields) for r in landed.collect()}
+    both = (["Id", "Stage"], ["5", ""])
+    assert rows[("marketo", "marketo_transaction_data_1.csv", 2)] == both
+    assert rows[("transaction_data", "marketo_transaction_data_1.csv", 2)] == both
+    assert len(rows) == 4 and all(len(h) == len(f) for h, f in rows.values())
+    assert {(r.feed, r.source_file, r.line_no) for r in quarantine.collect()} == {
+        ("marketo", "marketo_transaction_data_1.csv", 3), ("transaction_data", "marketo_transaction_data_1.csv", 3),
+        ("transaction_data", "transaction_data_a.csv", 3)}
+    assert set(os.listdir(os.path.join(root, "inbox"))) >= {"Transaction_Data_c.csv", "test_1.csv", "finished"}
+    assert not os.path.exists(os.path.join(root, "inbox", "marketo_transaction_data_1.csv"))
+    again, still = ingest.ingest_feeds(spark, root, work)
+    assert (again.count(), still.count()) == (4, 3)
+
+
+def test_a_second_file_of_the_same_name_is_landed(spark):
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for day, account in ((1, "7"), (2, "8")):
+        _write(root, "inbox/transaction_data_1.csv", [HEADER, f"01.01.2019;01.01.2019;{account};1,00"], day * 86_400)
+        landed, _ = ingest.ingest_available(spark, root, work)
+    assert {(r.source_file, r.account_id) for r in landed.collect()} == {
+        ("transaction_data_1.csv", "7"), ("transaction_data_1.172800000.csv", "8")}
+    assert len(os.listdir(os.path.join(root, "inbox", "finished"))) == 2

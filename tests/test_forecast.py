@@ -2,14 +2,18 @@
 a quarterly report laid out as a series matches its quarters."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of
 from revline.operators import forecast, quarterly
+from revline.plans import stores
 from revline.plans.reports import forecast_report
 from revline.settings import ForecastSettings
+from revline.sources.tables import month_report
 
 SERIES = [1558284.73, 1474831.80, 1448543.45, 1431204.73, 1591508.15, 1509666.01, 1500237.92, 1507316.87]
 EXPECTED = {"Forecast Min": 1905821.2219514693, "Forecast Median": 1930329.36491979,
@@ -104,3 +108,10 @@ def test_single_pass_report_equals_its_parts(spark, sf_small):
             .unionByName(scen.select(*cols))
         got = forecast.forecast_report(q, keys)
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, parts.collect()))
+
+
+def test_store_reports_written_twice_stay_the_same(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = [rows_of(t) for t in stores.write_store_reports(month_report(spark, odd), root)]
+    assert [rows_of(t) for t in stores.write_store_reports(month_report(spark, odd), root)] == first
+    assert first[0] == rows_of(stores.quarter_rows(spark, odd)) and not first[0] - first[1]

@@ -113,3 +113,26 @@ def test_one_table_per_persist_topic(spark):
     write_persist_tables(_records(spark), root)
     assert sorted(n for n in os.listdir(root) if n.startswith("topic=")) == ["topic=crm_account_persist", "topic=lead_persist"]
     assert read_topic_table(spark, root, "lead_persist").count() == 2
+
+
+def test_topic_tables_gain_columns(spark):
+    # The records are made up for the test.
+    from revline.sources.topic_tables import persist_table_cells, persist_tables, upsert_persist_tables
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")
+
+    def records(*values):
+        rows = [(topic, offset, dt.datetime(2019, 1, 1), value) for topic, offset, value in values]
+        return spark.createDataFrame(rows, "topic string, kafka_offset long, published_at timestamp_ntz, record_value string")
+
+    first = records(("a_persist", 1, '{"postgres_pk": 1, "name": "x", "gone": 1.50}'), ("a_persist", 2, '{"postgres_pk": 1, "name": "y"}'),
+                    ("a_persist", 3, "{"), ("b/persist", 1, '{"postgres_pk": "k"}'), ("other", 1, '{"postgres_pk": 9}'))
+    upsert_persist_tables(first, root)
+    cells = lambda: {tuple(r) for r in persist_table_cells(spark, root).collect()}
+    assert cells() == {("a_persist", "1", "name", "y"), ("a_persist", "1", "gone", None)}
+    upsert_persist_tables(records(("a_persist", 4, '{"postgres_pk": 2, "Name": "z", "a.b": null, "_kafka_offset": 7}')), root)
+    expected = {("a_persist", k, f, v) for k, f, v in [
+        ("1", "name", "y"), ("1", "gone", None), ("1", "Name", None), ("1", "a.b", None), ("1", "_kafka_offset", None),
+        ("2", "name", None), ("2", "gone", None), ("2", "Name", "z"), ("2", "a.b", None), ("2", "_kafka_offset", "7")]}
+    assert cells() == expected
+    upsert_persist_tables(first, root)
+    assert cells() == expected and set(persist_tables(spark, root)) == {"a_persist", "b/persist"}

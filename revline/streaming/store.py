@@ -53,8 +53,23 @@ class Commits:
     """The committed batch ids of one streaming job."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.fs = _Fs(spark)
         self.folder = os.path.join(root, "_commits")
+        self.queries = os.path.join(root, "_queries")
+
+    def version(self, batch_id: int) -> int:
+        """The tables' version that a batch of the running streaming query writes.
+
+        A query with a new checkpoint counts its batches from 0 again, so each query's versions start above those
+        committed before its first batch. One number between them is left to a batch that never finished.
+        """
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        starts = [int(n.split("=")[1]) for n in self.fs.names(self.queries) if n.split("=")[0] == query]
+        if not starts:
+            starts = [max(self.ids(), default=-1) + 2]
+            self.fs.touch(os.path.join(self.queries, f"{query}={starts[0]}"))
+        return starts[0] + batch_id
 
     def done(self, batch_id: int) -> bool:
         return self.fs.exists(os.path.join(self.folder, str(batch_id)))

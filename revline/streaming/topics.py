@@ -56,6 +56,7 @@ class TopicUpsertJob:
                         touched, batch_id)
 
     def _run(self, batch: DataFrame, batch_id: int) -> None:
+        batch_id = self.commits.version(batch_id)
         if self.commits.done(batch_id):
             return
         cache = BatchCache()

@@ -107,6 +107,21 @@ def test_topic_stream_equals_batch(spark):
         map(tuple, topics.dead_letters(topics.persist_records(recs)).collect()))
 
 
+def test_new_checkpoint_over_old_tables_skips_nothing(spark):
+    root, src = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    job = TopicUpsertJob(spark, root, buckets=2)
+    for i in (1, 2):
+        # The records are made up for the test.
+        rows = [("lead_persist", i, dt.datetime(2019, 1, i), f'{{"postgres_pk": {i}, "stage": "s{i}"}}')]
+        df = spark.createDataFrame(rows, "topic string, kafka_offset long, published_at timestamp_ntz, record_value string")
+        df.write.parquet(os.path.join(src, str(i)))
+        stream = spark.readStream.schema(df.schema).parquet(os.path.join(src, str(i)))
+        for _ in range(2):
+            job.start(stream, os.path.join(root, f"_checkpoint{i}"), available_now=True).awaitTermination()
+    assert {(r.postgres_pk, r.stage) for r in job.leads().collect()} == {("1", "s1"), ("2", "s2")}
+    assert len([n for n in os.listdir(os.path.join(root, "_queries")) if not n.startswith(".") and "None" not in n]) == 2
+
+
 def test_one_table_per_persist_topic(spark):
     from revline.sources.topic_tables import read_topic_table, write_persist_tables
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "topics")

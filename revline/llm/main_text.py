@@ -32,8 +32,10 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 NEVER_CONTENT = set("aside audio button canvas dialog footer form head iframe menu nav noscript object option select "
                     "svg template textarea title video".split())
 NEVER_CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|masthead|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|masthead|menu|nav\w*|newsletter|"
+    r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|\s)", re.I)
+#: Elements that hold the article. Names never leave them out, nor what is around them.
+HOLDS_CONTENT = {"html", "body", "main", "article"}
 #: An opening tag closes these open elements if they are the innermost block.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -48,12 +50,13 @@ _SPACE = re.compile(r"\s+")
 class Node:
     """A block element. Neighbouring elements of the same kind without blocks inside share one node."""
 
-    __slots__ = ("tag", "key", "parent", "children", "content", "texts")
+    __slots__ = ("tag", "key", "parent", "children", "content", "texts", "named")
 
     def __init__(self, tag: str, key: str, parent: Node | None, content: bool):
         self.tag, self.key, self.parent, self.content = tag, key, parent, content
         self.children: list[Node] = []
         self.texts: list[str] = []
+        self.named = False
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -67,7 +70,6 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
             parts.clear()
             if text:
-                node.texts.append(text)
                 blocks.append((node, text))
 
     at = 0
@@ -97,6 +99,9 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     if node.content:
         parts.append(page[at:])
     flush()
+    blocks = [(node, text) for node, text in blocks if not _left_out_by_name(node)]
+    for node, text in blocks:
+        node.texts.append(text)
     return root, blocks
 
 
@@ -106,10 +111,24 @@ def _opened(parent: Node, name: str, rest: str) -> Node:
     last = parent.children[-1] if parent.children else None
     if last is not None and last.key == key and not last.children:
         return last
-    content = (parent.content and name not in NEVER_CONTENT and not NEVER_CONTENT_NAMES.search(marks)
+    content = (parent.content and name not in NEVER_CONTENT
                and not (name == "header" and not _inside(parent, ("article", "main"))))
-    parent.children.append(Node(name, key, parent, content))
-    return parent.children[-1]
+    node = Node(name, key, parent, content)
+    parent.children.append(node)
+    if name not in HOLDS_CONTENT:
+        node.named = bool(NEVER_CONTENT_NAMES.search(marks))
+    elif not _inside(parent, ("article",)):  # an article within an article is a comment or a teaser
+        up = parent
+        while up is not None:
+            up.named = False
+            up = up.parent
+    return node
+
+
+def _left_out_by_name(node: Node | None) -> bool:
+    while node is not None and not node.named:
+        node = node.parent
+    return node is not None
 
 
 def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:

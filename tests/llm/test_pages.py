@@ -20,6 +20,17 @@ def test_template_nodes_go_and_slots_stay(spark):
     assert (text[20], text[21], text[22]) == ("", "", "alone")
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><p>a</p></body>', "a"),
+    ('<body class="home right-sidebar"><div class="no-sidebar"><p>a</p></div></body>', "a"),
+    ('<body class="widget"><div id="share"><h1>a</h1><article class="promo"><p>b</p></article></div></body>', "a\nb"),
+    ('<main><p>a</p><div class="box sidebar"><p>b</p></div><div role="navigation">c</div></main>', "a"),
+    ('<article><p>a</p><div class="comments"><article><p>b</p></article></div></article>', "a"),
+])
+def test_names_leave_out_whole_tokens_only_and_never_the_article(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_tree_matching_keeps_order():
     a, b = (main_text.parse(p)[0] for p in ("<div><h1>x</h1><p>a</p><ul><li>b</ul></div>", "<div><p>a</p><h1>x</h1><ul><li>b</ul></div>"))
     size, pairs = main_text.align(a, b)

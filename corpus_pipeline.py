@@ -20,9 +20,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    kept = simhash.near_duplicate_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near-duplicates, the document with the smallest id; of several under that id, one text.
+
+    Rows are told apart by id and text, since ids can be null or repeated. A null id comes after all others.
+    """
+    text_hash = F.xxhash64("text")
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash.alias("text_hash"))
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("row"), "text"), id_column="row")
+    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_hash") == F.col("kept.text_hash"))
+    found = docs.withColumn("text_hash", text_hash).join(kept, same, "left_semi")
+    return found.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

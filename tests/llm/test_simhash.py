@@ -5,6 +5,7 @@ import random
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from revline.llm import simhash
 
 
@@ -64,3 +65,14 @@ def test_index_finds_every_link(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs).count() == 0
+
+
+def test_one_document_of_each_group_is_kept_whatever_its_id(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (" ".join(str(rng.random()) for _ in range(30)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, d), (None, c), (3, e), (2, e)]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (None, b), (1, c), (1, d), (2, e)}
+    assert kept.count() == 5

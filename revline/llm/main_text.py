@@ -1,29 +1,34 @@
 """Main text of web pages by wrapper induction.
 
-A few pages of each host are parsed into trees of block elements and aligned by simple tree matching. An aligned node
-whose text keeps coming back on other pages belongs to the site's template; nodes whose text varies are content slots.
-The resulting wrapper is then aligned with every page of the host. Elements that never hold an article (navigation,
-forms, adverts, comments and so on) are left out by their names whatever the wrapper says, so a host with a single
-page gets a result too.
+A few pages of each host are parsed into trees of block elements; the largest tree is the host's wrapper. Every page is
+aligned with it by simple tree matching, which tells the place of each text block. A text that keeps coming back at its
+place in different articles of the host belongs to the site's template and is left out; all other texts stay, whatever
+else stands at that place. Repeated articles count once. Elements that never hold an article (navigation, forms, adverts,
+comments and so on) are left out by their names whatever the wrapper says, so a host with a single page gets a result too.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from revline.llm.storage import stored
 from revline.llm.url_filter import host_of
 
 SAMPLE_PAGES = 12
+#: A text is template if it stands in so many articles of the host, and in this share of those with text at its place.
+LEAST_ARTICLES = 3
+TEMPLATE_SHARE = 0.05
+#: Texts that make up a smaller share of a page, like a date or a counter, do not tell its article from another.
+ARTICLE_SHARE = 0.1
 BROADCAST_HOSTS = 10_000
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -50,12 +55,11 @@ _SPACE = re.compile(r"\s+")
 class Node:
     """A block element. Neighbouring elements of the same kind without blocks inside share one node."""
 
-    __slots__ = ("tag", "key", "parent", "children", "content", "texts", "named")
+    __slots__ = ("tag", "key", "parent", "children", "content", "named")
 
     def __init__(self, tag: str, key: str, parent: Node | None, content: bool):
         self.tag, self.key, self.parent, self.content = tag, key, parent, content
         self.children: list[Node] = []
-        self.texts: list[str] = []
         self.named = False
 
 
@@ -99,14 +103,11 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     if node.content:
         parts.append(page[at:])
     flush()
-    blocks = [(node, text) for node, text in blocks if not _left_out_by_name(node)]
-    for node, text in blocks:
-        node.texts.append(text)
-    return root, blocks
+    return root, [(node, text) for node, text in blocks if not _left_out_by_name(node)]
 
 
 def _opened(parent: Node, name: str, rest: str) -> Node:
-    marks = " ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(rest)) if "=" in rest else ""
+    marks = " ".join(" ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(rest)).split()) if "=" in rest else ""
     key = f"{name} {re.sub(r'[0-9]+', '', marks)}" if marks else name
     last = parent.children[-1] if parent.children else None
     if last is not None and last.key == key and not last.children:
@@ -159,29 +160,9 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 def induce(pages: list[str]) -> str:
-    """The wrapper of a host's sample pages: its tree, one line per node with depth, `template` or `slot`, and key."""
-    trees, seen = [], set()
-    for page in pages:
-        root, blocks = parse(page)
-        longest = max((text for _, text in blocks), key=len, default="")
-        if longest not in seen:
-            seen.add(longest)
-            trees.append(root)
-    if not trees:
-        return ""
-    largest = max(trees, key=lambda t: sum(1 for _ in _walk(t)))
-    texts: dict[int, list[tuple[str, ...]]] = {}
-    for tree in trees:
-        for node, other in align(largest, tree)[1]:
-            if other.texts:
-                texts.setdefault(id(node), []).append(tuple(other.texts))
-    lines = []
-    for depth, node in _walk(largest):
-        own = texts.get(id(node), [])
-        counts = Counter(own)
-        again = sum(n for n in counts.values() if n > 1)
-        lines.append(f"{depth} {'template' if len(own) > 2 and 2 * again > len(own) else 'slot'} {node.key}")
-    return "\n".join(lines)
+    """The wrapper of a host's sample pages: the largest tree, one line per node with depth and key."""
+    trees = [list(_walk(parse(page)[0])) for page in pages]
+    return "\n".join(f"{depth} {node.key}" for depth, node in max(trees, key=len, default=[]))
 
 
 def _walk(node: Node, depth: int = 0) -> Iterator[tuple[int, Node]]:
@@ -191,51 +172,114 @@ def _walk(node: Node, depth: int = 0) -> Iterator[tuple[int, Node]]:
 
 
 @lru_cache(4096)
-def _wrapper(lines: str) -> tuple[Node, frozenset[int]]:
-    """The wrapper's tree and the nodes of the template in it."""
+def _wrapper(lines: str) -> tuple[Node, dict[int, int]]:
+    """The wrapper's tree and the number of each node in it."""
     path: list[Node] = []
-    template = set()
+    numbers: dict[int, int] = {}
+    root = Node("", "", None, True)
     for line in lines.split("\n"):
-        depth, kind, key = line.split(" ", 2)
+        depth, key = line.split(" ", 1)
         del path[int(depth):]
-        node = Node("", key, path[-1] if path else None, True)
+        node = Node("", key, path[-1], True) if path else root
         if path:
             path[-1].children.append(node)
         path.append(node)
-        if kind == "template":
-            template.add(id(node))
-    return path[0], frozenset(template)
+        numbers[id(node)] = len(numbers)
+    return root, numbers
+
+
+def _code(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
 
+def placed_blocks(page: str, wrapper: str) -> list[tuple[Node, str, int, int]]:
+    """The page's text blocks: node, text, place on the host's pages, and a code of place and the node's whole text.
+
+    A place is the number of the aligned node of the wrapper. Nodes that the wrapper lacks are placed by their path.
+    """
+    root, blocks = parse(page)
+    tree, numbers = _wrapper(wrapper)
+    places = {id(own): numbers[id(node)] for node, own in align(tree, root)[1]}
+    for node, _ in blocks:
+        if id(node) not in places:
+            path, up = [], node
+            while up is not None:
+                path.append(up.key)
+                up = up.parent
+            places[id(node)] = _code("\n".join(path))
+    whole: dict[int, str] = {}
+    for node, text in blocks:
+        whole[id(node)] = f"{whole.get(id(node), places[id(node)])}\n{text}"
+    return [(node, text, places[id(node)], _code(whole[id(node)])) for node, text in blocks]
 
-def main_text(page: str | None, wrapper: str | None = None) -> str:
-    """Text blocks of a page's content slots, one per line. A null or empty page has none."""
+
+def article_of(blocks: list[tuple[int, int]], recurring: list[int]) -> int:
+    """What tells a page's article from others: its longest text among those that vary most on the host.
+
+    `blocks` are codes and lengths, `recurring` the codes that come back on the host, rarest first. Where the other texts
+    make up too little of the page, as on copies of one article, the rarest recurring ones count as well.
+    """
+    rank = {code: k for k, code in enumerate(recurring)}
+    own = [(length, code) for code, length in blocks if code not in rank]
+    size, needed = sum(length for length, _ in own), ARTICLE_SHARE * sum(length for _, length in blocks)
+    for code, length in sorted((b for b in blocks if b[0] in rank), key=lambda b: rank[b[0]]):
+        if size >= needed:
+            break
+        own.append((length, code))
+        size += length
+    return max(own)[1] if own else 0
+
+
+def main_text(page: str | None, wrapper: str | None = None, template: list[int] | None = None) -> str:
+    """A page's text blocks without those whose codes are in `template`, one per line. A null or empty page has none."""
     if not page:
         return ""
-    root, blocks = parse(page)
-    left_out: set[int] = set()
-    if wrapper and " template " in wrapper:
-        tree, template = _wrapper(wrapper)
-        left_out = {id(own) for node, own in align(tree, root)[1] if id(node) in template}
-    return "\n".join(text for node, text in blocks if id(node) not in left_out)
+    if not wrapper or not template:
+        return "\n".join(text for _, text in parse(page)[1])
+    codes, blocks = set(template), placed_blocks(page, wrapper)
+    return "\n".join(text for _, text, _, code in blocks if code not in codes)
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """`pages` with a column `main_text`; a column of that name is replaced.
 
-    Wrappers are induced from at most SAMPLE_PAGES pages a host, chosen by a hash; every page is extracted whole. Pages
-    with a null URL share the wrapper of the empty host. Null and empty pages have empty text.
+    Wrappers and templates come from at most SAMPLE_PAGES pages a host, chosen by a hash; every page is extracted whole.
+    Pages with a null URL share the wrapper of the empty host. Null and empty pages have empty text.
     """
     page = F.col(html_column)
-    sample = pages.where(page.isNotNull()).select(host_of(F.col(url_column)).alias("host"), page.alias("html"))
+    known = pages.where(page.isNotNull()).select(host_of(F.col(url_column)).alias("host"), page.alias("html"))
     order = Window.partitionBy("host").orderBy(F.xxhash64("html"))
-    sample = sample.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES)
-    wrappers = sample.groupBy("host").agg(F.collect_list("html").alias("pages")).select(
-        F.struct("host", _induced("pages").alias("lines")).alias("wrapper"))
-    wrappers = stored(wrappers, "wrappers")
-    if wrappers.count() <= BROADCAST_HOSTS:
-        wrappers = F.broadcast(wrappers)
-    joined = pages.join(wrappers, host_of(F.col(url_column)) == F.col("wrapper.host"), "left")
-    return joined.withColumn("main_text", _extracted(page, F.col("wrapper.lines"))).drop("wrapper")
+    sample = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES)
+    wrappers = stored(sample.groupBy("host").agg(F.collect_list("html").alias("pages"))
+                      .select("host", _induced("pages").alias("lines")), "wrappers")
+    few = wrappers.count() <= BROADCAST_HOSTS
+    templates = _templates(sample, wrappers, few)
+    wrappers = wrappers.join(templates, "host", "left").select(F.struct("host", "lines", "codes").alias("wrapper"))
+    joined = pages.join(F.broadcast(wrappers) if few else wrappers,
+                        host_of(F.col(url_column)) == F.col("wrapper.host"), "left")
+    return joined.withColumn("main_text", _extracted(page, F.col("wrapper.lines"), F.col("wrapper.codes"))).drop("wrapper")
+
+
+def _templates(pages: DataFrame, wrappers: DataFrame, few: bool) -> DataFrame:
+    """Each host's template texts as `codes`. Pages with the same texts count once, and so do those of one article."""
+    placed = pages.join(F.broadcast(wrappers) if few else wrappers, "host").select("host", _placed("html", "lines").alias("blocks"))
+    placed = stored(placed.distinct(), "blocks")
+    often = _recurring(placed.select("host", F.explode("blocks").alias("b")))
+    told = placed.join(F.broadcast(often) if few else often, "host").select(
+        "host", _article("blocks", "codes").alias("article"),
+        F.explode(F.filter("blocks", lambda b: b.code.isNull() | F.array_contains("codes", b.code))).alias("b"))
+    return _recurring(told.select("host", "article", "b.place", "b.code").distinct()
+                      .select("host", F.struct("place", "code").alias("b")))
+
+
+def _recurring(blocks: DataFrame) -> DataFrame:
+    """Per host the `codes` that come back at their place, rarest first. A null code counts the pages with any text there."""
+    counts = stored(blocks.groupBy("host", "b.place", "b.code").agg(F.count("*").alias("n"))
+                    .where(F.col("n") >= LEAST_ARTICLES), "counts")
+    totals = counts.where("code IS NULL").select("host", "place", F.col("n").alias("total"))
+    often = counts.where("code IS NOT NULL").join(totals, ["host", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("total"))
+    codes = often.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("n", "code"))).alias("found"))
+    return stored(codes.select("host", F.col("found.code").alias("codes")), "recurring")
 
 
 @F.arrow_udf(StringType())
@@ -243,6 +287,27 @@ def _induced(pages: pa.Array) -> pa.Array:
     return pa.array([induce(sorted(p)) for p in pages.to_pylist()], pa.string())
 
 
+@F.arrow_udf(ArrayType(StructType().add("place", LongType()).add("code", LongType()).add("length", IntegerType())))
+def _placed(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+    """Each page's distinct text blocks, and for each place with text an entry without code."""
+    ends, rows = [0], []
+    for page, wrapper in zip(pages.to_pylist(), wrappers.to_pylist()):
+        blocks = placed_blocks(page, wrapper)
+        rows += {code: (place, code, len(text)) for _, text, place, code in blocks}.values()
+        rows += ((place, None, 0) for place in dict.fromkeys(place for _, _, place, _ in blocks))
+        ends.append(len(rows))
+    places, codes, lengths = zip(*rows) if rows else ((), (), ())
+    entries = pa.StructArray.from_arrays(
+        [pa.array(places, pa.int64()), pa.array(codes, pa.int64()), pa.array(lengths, pa.int32())], ["place", "code", "length"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)
+
+
+@F.arrow_udf(LongType())
+def _article(blocks: pa.Array, recurring: pa.Array) -> pa.Array:
+    return pa.array([article_of([(b["code"], b["length"]) for b in own if b["code"] is not None], codes)
+                     for own, codes in zip(blocks.to_pylist(), recurring.to_pylist())], pa.int64())
+
+
 @F.arrow_udf(StringType())
-def _extracted(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    return pa.array([main_text(p, w) for p, w in zip(pages.to_pylist(), wrappers.to_pylist())], pa.string())
+def _extracted(pages: pa.Array, wrappers: pa.Array, templates: pa.Array) -> pa.Array:
+    return pa.array([main_text(*row) for row in zip(pages.to_pylist(), wrappers.to_pylist(), templates.to_pylist())], pa.string())

@@ -20,6 +20,18 @@ def test_template_nodes_go_and_slots_stay(spark):
     assert (text[20], text[21], text[22]) == ("", "", "alone")
 
 
+def texts_of(spark, bodies):
+    pages = spark.createDataFrame([(n, f"http://a.example/{n}", f"<body>{b}</body>") for n, b in enumerate(bodies)],
+                                  "page_id long, url string, html string")
+    return [r.main_text.split("\n") for r in main_text.extract_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_own_headings_stay_where_other_pages_share_theirs(spark):
+    heads = ["Weather report", "Weather report", "El tiempo", *(f"Heading {n}" for n in range(9)), *["Live blog"] * 8]
+    texts = texts_of(spark, [f"<article><h1>{h}</h1><p>Text {n} of its own</p></article>" for n, h in enumerate(heads)])
+    assert texts == [[h, f"Text {n} of its own"] if h != "Live blog" else [f"Text {n} of its own"] for n, h in enumerate(heads)]
+
+
 @pytest.mark.parametrize("page, text", [
     ('<body class="has-sidebar"><p>a</p></body>', "a"),
     ('<body class="home right-sidebar"><div class="no-sidebar"><p>a</p></div></body>', "a"),

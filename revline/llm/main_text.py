@@ -243,7 +243,7 @@ def main_text(page: str | None, wrapper: str | None = None, template: list[int]
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """`pages` with a column `main_text`; a column of that name is replaced.
 
-    Wrappers and templates come from at most SAMPLE_PAGES pages a host, chosen by a hash; every page is extracted whole.
+    The wrapper's tree comes from at most SAMPLE_PAGES pages a host, chosen by a hash; texts are counted over all pages.
     Pages with a null URL share the wrapper of the empty host. Null and empty pages have empty text.
     """
     page = F.col(html_column)
@@ -253,7 +253,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     wrappers = stored(sample.groupBy("host").agg(F.collect_list("html").alias("pages"))
                       .select("host", _induced("pages").alias("lines")), "wrappers")
     few = wrappers.count() <= BROADCAST_HOSTS
-    templates = _templates(sample, wrappers, few)
+    templates = _templates(known, wrappers, few)
     wrappers = wrappers.join(templates, "host", "left").select(F.struct("host", "lines", "codes").alias("wrapper"))
     joined = pages.join(F.broadcast(wrappers) if few else wrappers,
                         host_of(F.col(url_column)) == F.col("wrapper.host"), "left")

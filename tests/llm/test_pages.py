@@ -32,6 +32,17 @@ def test_own_headings_stay_where_other_pages_share_theirs(spark):
     assert texts == [[h, f"Text {n} of its own"] if h != "Live blog" else [f"Text {n} of its own"] for n, h in enumerate(heads)]
 
 
+def test_rare_and_long_notices_go_and_copied_articles_stay(spark):
+    """Every tenth page has a notice of its own kind, all have one longer than the article, and one article has 30 copies."""
+    long_notice = "<section><p>" + "All offers are subject to change. " * 4 + "</p></section>"
+    bodies = [f"<div><h1>Title {n}</h1><p>Text {n} of its own</p></div>{long_notice}"
+              + "<section><h4>Closed on Monday</h4></section>" * (n % 10 == 0) for n in range(100)]
+    copied = "<div><h1>Copied title</h1><p>" + "This text has many copies. " * 9 + f"</p></div>{long_notice}"
+    texts = texts_of(spark, bodies + [f"{copied}<h6>Read {n} times</h6>" for n in range(30)])
+    assert texts[:100] == [[f"Title {n}", f"Text {n} of its own"] for n in range(100)]
+    assert texts[100:] == [["Copied title", ("This text has many copies. " * 9).strip(), f"Read {n} times"] for n in range(30)]
+
+
 @pytest.mark.parametrize("page, text", [
     ('<body class="has-sidebar"><p>a</p></body>', "a"),
     ('<body class="home right-sidebar"><div class="no-sidebar"><p>a</p></div></body>', "a"),

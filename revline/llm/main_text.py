@@ -193,7 +193,7 @@ def _code(text: str) -> int:
 
 
 def placed_blocks(page: str, wrapper: str) -> list[tuple[Node, str, int, int]]:
-    """The page's text blocks: node, text, place on the host's pages, and a code of place and the node's whole text.
+    """The page's text blocks: node, text, place on the host's pages, and a code of place and text.
 
     A place is the number of the aligned node of the wrapper. Nodes that the wrapper lacks are placed by their path.
     """
@@ -207,10 +207,7 @@ def placed_blocks(page: str, wrapper: str) -> list[tuple[Node, str, int, int]]:
                 path.append(up.key)
                 up = up.parent
             places[id(node)] = _code("\n".join(path))
-    whole: dict[int, str] = {}
-    for node, text in blocks:
-        whole[id(node)] = f"{whole.get(id(node), places[id(node)])}\n{text}"
-    return [(node, text, places[id(node)], _code(whole[id(node)])) for node, text in blocks]
+    return [(node, text, places[id(node)], _code(f"{places[id(node)]} {text}")) for node, text in blocks]
 
 
 def article_of(blocks: list[tuple[int, int]], recurring: list[int]) -> int:
@@ -231,13 +228,18 @@ def article_of(blocks: list[tuple[int, int]], recurring: list[int]) -> int:
 
 
 def main_text(page: str | None, wrapper: str | None = None, template: list[int] | None = None) -> str:
-    """A page's text blocks without those whose codes are in `template`, one per line. A null or empty page has none."""
+    """A page's text blocks without those whose codes are in `template`, one per line. A null or empty page has none.
+
+    Single words, such as a list item `yes`, come back in articles by chance. They stay beside other text of the page.
+    """
     if not page:
         return ""
     if not wrapper or not template:
         return "\n".join(text for _, text in parse(page)[1])
     codes, blocks = set(template), placed_blocks(page, wrapper)
-    return "\n".join(text for _, text, _, code in blocks if code not in codes)
+    with_own_text = {id(node) for node, _, _, code in blocks if code not in codes}
+    return "\n".join(text for node, text, _, code in blocks
+                     if code not in codes or (" " not in text and id(node) in with_own_text))
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:

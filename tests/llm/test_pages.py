@@ -43,6 +43,11 @@ def test_rare_and_long_notices_go_and_copied_articles_stay(spark):
     assert texts[100:] == [["Copied title", ("This text has many copies. " * 9).strip(), f"Read {n} times"] for n in range(30)]
 
 
+def test_constant_paragraph_beside_the_articles_own_goes(spark):
+    texts = texts_of(spark, [f"<div><p>First {n}</p><p>Second {n}</p><p>Follow us</p></div>" for n in range(8)])
+    assert texts == [[f"First {n}", f"Second {n}"] for n in range(8)]
+
+
 @pytest.mark.parametrize("page, text", [
     ('<body class="has-sidebar"><p>a</p></body>', "a"),
     ('<body class="home right-sidebar"><div class="no-sidebar"><p>a</p></div></body>', "a"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import main_text, mixing, neighbours, packing, quality, repeats, search, simhash, url_filter
+from revline.llm import line_dedup, main_text, mixing, neighbours, packing, quality, repeats, search, simhash, url_filter
 from revline.llm.storage import stored
 
 GOOD_SCORE = 0.7
@@ -88,3 +88,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2, 1 in turn."""
     return mixing.plan_mix(table(spark, folder, "documents").select("doc_id", "text", "source")).select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.size("mix.shards")).alias("taken"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document an earlier one holds too, and a digest of the text without them."""
+    marked = line_dedup.mark_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    text = line_dedup.kept_text(F.col("text"), F.col("lines.keep"))
+    return marked.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"),
+                         F.sha2(text, 256).alias("kept_sha256"))

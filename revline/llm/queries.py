@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import line_dedup, main_text, mixing, neighbours, packing, quality, repeats, search, simhash, url_filter
+from revline.llm import line_dedup, main_text, mixing, neighbours, packing, quality, repeats, search, simhash, token_alignment, url_filter
 from revline.llm.storage import stored
 
 GOOD_SCORE = 0.7
@@ -73,8 +73,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,11 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     text = line_dedup.kept_text(F.col("text"), F.col("lines.keep"))
     return marked.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"),
                          F.sha2(text, 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups they form."""
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                         tokenizer_file("piece_bpe_32k.model"))
+    digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import line_dedup, main_text, mixing, neighbours, packing, quality, repeats, search, simhash, token_alignment, url_filter
+from revline.llm import line_dedup, main_text, mixing, neighbours, packing, quality, repeats, search, simhash, spelling, token_alignment, url_filter
 from revline.llm.storage import stored
 
 GOOD_SCORE = 0.7
@@ -104,3 +104,18 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
                                          tokenizer_file("piece_bpe_32k.model"))
     digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def with_typing_errors(doc_id: Column, run: Column) -> Column:
+    """The run without one letter in one of 31 cases, chosen by a checksum of document and run."""
+    check = F.crc32(F.concat(doc_id.cast("string"), F.lit(":"), run))
+    gap = (check % F.length(run)).cast("int")
+    return F.when(check % 31 == 0, F.concat(F.substring(run, F.lit(1), gap), F.substring(run, gap + 2, F.length(run)))).otherwise(run)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every longer word that documents use twice or more, after some runs have lost a letter."""
+    runs = table(spark, folder, "documents").select("doc_id", F.explode(spelling.word_runs(F.col("text"))).alias("run"))
+    words = runs.select(with_typing_errors(F.col("doc_id"), F.col("run")).alias("word")).where(F.length("word") >= 7)
+    counted = stored(words.groupBy("word").agg(F.count("*").alias("n")).where("n >= 2"), "words")
+    return spelling.group_variants(counted).select("word", "form", "root", "n", "n_near", "form_n")

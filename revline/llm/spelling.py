@@ -1,7 +1,8 @@
 """Grouping of spelling variants: each word is led to the much more frequent word that is one edit away.
 
 A word's letter counts are a point. One edit changes at most two counts by one, so the words one edit away lie within an
-L1 distance of two, and their lengths differ by one at most. The words of each length are held in k-d trees: the upper
+L1 distance of two, and their lengths differ by one at most. Counts are kept as bits, one for each letter that a word has
+and one for each that it has twice, so the distance of two points is the number of bits in which they differ. The words of each length are held in k-d trees: the upper
 part of a length's tree, cut at medians of a sample, deals its words to cells; a task builds the tree of one cell and
 searches it for all words that may have a neighbour there. Boxes too far away are left out whole, and the order of
 letters is compared only for words in the boxes that remain.
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from revline.llm.line_dedup import ascii_lower
 from revline.llm.storage import stored
 
-#: Dimensions of a point: one for each of a to z, and six that share all other letters.
+#: Dimensions of a point: one for each of a to z, and six that share all other letters. Counts above two count as two.
 LETTERS = 32
+_ONCE = np.uint64(0x5555555555555555)
 #: Letters in the words of a cell, and words from which a length's cells are planned.
-CELL_LETTERS, SAMPLED_WORDS = 2_000_000, 20_000
-LEAF_WORDS = 32
-COMPARED_AT_ONCE = 1 << 16
+CELL_LETTERS, SAMPLED_WORDS = 500_000, 20_000
+LEAF_WORDS = 64
+COMPARED_AT_ONCE = 1 << 20
 WORD = r"[A-Za-zÀ-ÿ]+"
 
 
@@ -39,63 +41,55 @@ def lengths_of(words: np.ndarray) -> np.ndarray:
 
 
 def points(words: np.ndarray) -> np.ndarray:
-    """Letter counts of each word."""
-    out = np.zeros((len(words), LETTERS), np.int32)
+    """Letter counts of each word, two bits for each dimension."""
     codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
     letter = np.where((codes >= 97) & (codes < 123), codes - 97, 26 + codes % (LETTERS - 26))
-    np.add.at(out, (np.repeat(np.arange(len(words)), lengths_of(words)), letter), 1)
-    return out
+    place = np.repeat(np.arange(len(words)), lengths_of(words)) * LETTERS + letter
+    counts = np.bincount(place, minlength=len(words) * LETTERS).reshape(-1, LETTERS)
+    bits = (counts > 0).astype(np.uint64) | (counts > 1).astype(np.uint64) << np.uint64(1)
+    return np.bitwise_or.reduce(bits << np.arange(0, 2 * LETTERS, 2, np.uint64), 1)
 
 
 class Tree:
-    """K-d tree over some points. Its leaves hold the numbers of the points in them."""
+    """K-d tree over some points. Its leaves hold the numbers of the points in them.
 
-    def __init__(self, held: np.ndarray, most: int, depth: int = 64):
+    The boxes are those of the points, or with `whole` the parts into which the cuts divide all of space.
+    """
+
+    def __init__(self, held: np.ndarray, most: int, depth: int = 64, whole: bool = False):
         self.leaves: list[np.ndarray] = []
-        self.root = self._node(held, np.arange(len(held)), most, depth)
+        self.whole = whole
+        self.root = self._node(held, np.arange(len(held)), most, depth, np.uint64(0), ~np.uint64(0))
 
-    def _node(self, held: np.ndarray, own: np.ndarray, most: int, depth: int):
+    def _node(self, held: np.ndarray, own: np.ndarray, most: int, depth: int, low: np.uint64, high: np.uint64):
         here = held[own]
-        low, high = (here.min(0), here.max(0)) if len(own) else (np.zeros(LETTERS, int), np.zeros(LETTERS, int))
-        if len(own) <= most or not depth or (low == high).all():
-            self.leaves.append(own)
-            return low, high, len(self.leaves) - 1, None, None, None
-        # The cut that comes closest to halving the points, among the medians of all dimensions.
-        cut = np.minimum(np.sort(here, 0)[(len(own) - 1) // 2], high - 1)
-        axis = int(np.abs((here <= cut).mean(0) - 0.5).argmin())
-        left = here[:, axis] <= cut[axis]
-        return (low, high, axis, int(cut[axis]), self._node(held, own[left], most, depth - 1),
-                self._node(held, own[~left], most, depth - 1))
+        if not self.whole:
+            low, high = np.bitwise_and.reduce(here), np.bitwise_or.reduce(here)
+        if len(own) > most and depth and (here != here[0]).any():
+            # Cut at the count that comes closest to halving the points.
+            share = [np.count_nonzero(here & np.uint64(1 << k)) / len(own) for k in range(2 * LETTERS)]
+            bit = np.uint64(1 << int(np.abs(np.array(share) - 0.5).argmin()))
+            above = (here & bit) != 0
+            # Fewer than one is fewer than two, and two is more than one.
+            fewer = high & ~(bit | (bit & _ONCE) << np.uint64(1))
+            more = low | bit | (bit & ~_ONCE) >> np.uint64(1)
+            return (low, high, None, self._node(held, own[~above], most, depth - 1, low, fewer),
+                    self._node(held, own[above], most, depth - 1, more, high))
+        self.leaves.append(own)
+        return low, high, len(self.leaves) - 1, None, None
 
     def near(self, asked: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the numbers of the asked points that lie within `distance` of its box."""
-        def visit(node, rows):
-            low, high, axis, _, left, right = node
-            here = asked[rows]
-            rows = rows[(np.maximum(low - here, 0) + np.maximum(here - high, 0)).sum(1) <= distance]
-            if len(rows) and left is None:
-                yield axis, rows
-            elif len(rows):
-                yield from visit(left, rows)
-                yield from visit(right, rows)
-        yield from visit(self.root, np.arange(len(asked)))
-
-    def cells(self, asked: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the numbers of the asked points within `distance` of its part of space, which has no outer
-        border. With distance 0 every point has exactly one leaf."""
-        def visit(node, rows, low, high):
-            _, _, axis, cut, left, right = node
-            here = asked[rows]
-            rows = rows[(np.maximum(low - here, 0) + np.maximum(here - high, 0)).sum(1) <= distance]
-            if left is None:
-                yield axis, rows
+        def visit(node, rows, here):
+            low, high, leaf, left, right = node
+            close = np.bitwise_count(low & ~here) + np.bitwise_count(here & ~high) <= distance
+            rows, here = rows[close], here[close]
+            if len(rows) and leaf is not None:
+                yield leaf, rows
             elif len(rows):
-                below, above = high.copy(), low.copy()
-                below[axis], above[axis] = cut, cut + 1
-                yield from visit(left, rows, low, below)
-                yield from visit(right, rows, above, high)
-        far = np.full(LETTERS, 1 << 30)
-        yield from visit(self.root, np.arange(len(asked)), -far, far)
+                yield from visit(left, rows, here)
+                yield from visit(right, rows, here)
+        yield from visit(self.root, np.arange(len(asked)), asked)
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -124,7 +118,7 @@ def nearest_forms(words: DataFrame, factor: int = 10) -> DataFrame:
     deep = [k for k, depth in depths.items() if depth]
     share = {k: min(1.0, SAMPLED_WORDS / lengths[k]) for k in deep}
     sample = [r.word for r in sized.where(F.col("length").isin(deep)).sampleBy("length", share, 7).collect()] if deep else []
-    trees = {k: Tree(points(np.array([w for w in sample if len(w) == k], object)), 1, depths[k]) for k in lengths}
+    trees = {k: Tree(points(np.array([w for w in sample if len(w) == k], object)), 1, depths[k], whole=True) for k in lengths}
 
     dealt = sized.mapInArrow(lambda parts: _deal(parts, trees), "length int, cell int, part int, own boolean, word string, n long")
     found = dealt.groupBy("length", "cell", "part").applyInArrow(_search, "word string, n_near long, n long, form string")
@@ -151,9 +145,9 @@ def _deal(parts: Iterator[pa.RecordBatch], trees: dict[int, Tree]) -> Iterator[p
             for target in {length - 1, length, length + 1} & set(trees):
                 # A cell deep in the tree is asked for many more words than it holds, so these are split.
                 splits = 1 + len(trees[target].leaves).bit_length() ** 2 // 2
-                for cell, near in trees[target].cells(at, 2 if target == length else 1):
-                    yield rows(group[near], target, cell, at[near] @ np.arange(1, LETTERS + 1) % splits, False)
-            for cell, inside in trees[length].cells(at, 0):
+                for cell, near in trees[target].near(at, 2 if target == length else 1):
+                    yield rows(group[near], target, cell, (at[near] % np.uint64(splits)).astype(np.int32), False)
+            for cell, inside in trees[length].near(at, 0):
                 splits = 1 + len(trees[length].leaves).bit_length() ** 2 // 2
                 yield rows(np.tile(group[inside], splits), length, cell, np.repeat(np.arange(splits), len(inside)), True)
 
@@ -173,7 +167,7 @@ def _search(cell: pa.Table) -> pa.Table:
         for leaf, rows in tree.near(at, distance):
             inside = tree.leaves[leaf]
             for some in np.array_split(rows, 1 + len(rows) * len(inside) // COMPARED_AT_ONCE):
-                a, b = np.nonzero(np.abs(at[some][:, None] - held_points[inside]).sum(2) <= distance)
+                a, b = np.nonzero(np.bitwise_count(at[some][:, None] ^ held_points[inside]) <= distance)
                 good = one_edit_apart(codes[some[a]], held_codes[inside[b]])
                 pairs.append(np.stack([group[some[a[good]]], inside[b[good]]]))
     found, form = np.concatenate(pairs, 1)

@@ -59,4 +59,4 @@ def test_runs_of_letters(spark):
 def test_letter_counts_bound_one_edit():
     words = np.array(["kitten", "mitten", "kittens", "ÿkitten"], object)
     at = spelling.points(words)
-    assert np.abs(at - at[0]).sum(1).tolist() == [0, 2, 1, 1]
+    assert np.bitwise_count(at ^ at[0]).tolist() == [0, 2, 1, 1]

@@ -35,11 +35,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur elsewhere too, and a digest of the rest."""
+    """How much of each document lies in passages of 400 bytes that occur elsewhere too, what is left, and its digest."""
     docs = table(spark, folder, "documents")
     found = repeats.remove_repeats(docs).select(
         "text_key", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
     return docs.select("doc_id", repeats.text_key(F.col("text")).alias("text_key")).join(found, "text_key").drop("text_key")
 
 

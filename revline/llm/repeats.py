@@ -85,16 +85,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
         "text_key string, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """Text without the given byte ranges. Characters that a range cuts apart go too; null spans change nothing."""
+def without_spans(text: Column, spans: Column, more_than: int = 0) -> Column:
+    """Text without the given byte ranges that hold more than `more_than` words; shorter ones stay.
+
+    Characters that a range cuts apart go too; null spans change nothing.
+    """
     @F.arrow_udf("string")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return pa.array([_cut(t, r) if t and r else t for t, r in zip(texts.to_pylist(), ranges.to_pylist())], pa.string())
+        return pa.array([_cut(t, r, more_than) if t and r else t for t, r in zip(texts.to_pylist(), ranges.to_pylist())],
+                        pa.string())
     return cut(text, spans)
 
 
-def _cut(text: str, spans: list[dict[str, int]]) -> str:
-    data, edges = text.encode(), [0, *(x for s in spans for x in (s["start"], s["end"])), None]
+def _cut(text: str, spans: list[dict[str, int]], more_than: int) -> str:
+    data = text.encode()
+    long = [s for s in spans if len(data[s["start"]:s["end"]].split()) > more_than]
+    edges = [0, *(x for s in long for x in (s["start"], s["end"])), None]
     return "".join(data[a:b].decode("utf-8", "ignore") for a, b in zip(edges[::2], edges[1::2]))
 
 

@@ -21,7 +21,8 @@ from revline.llm.storage import stored
 from revline.llm.text_buffers import slices, utf8_buffer
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 20_000
+#: Most entries, distinct words of texts, in a shard's index and in the queries that one task takes.
+SHARD_ENTRIES, QUERY_ENTRIES = 1_500_000, 1_000_000
 BLOCK_ROWS = 64
 FIRST_BLOCKS = 8
 _BAG = "doc_id long, is_query boolean, size long, words binary, counts binary"
@@ -37,7 +38,9 @@ def search(docs: DataFrame, queries: Column, k: int = 10, id_column: str = "doc_
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(queries, F.lit(False)).alias("is_query"),
                        F.col(text_column).alias("text"))
     bags = stored(rows.mapInArrow(_bags, _BAG), "bags")
-    total = bags.agg(F.count("*").alias("n"), F.avg("size").alias("mean")).first()
+    entries = F.octet_length("words") / 8
+    total = bags.agg(F.count("*").alias("n"), F.avg("size").alias("mean"), F.sum(entries).alias("entries"),
+                     F.sum(F.when(F.col("is_query"), entries)).alias("asked")).first()
     if not total.n or not total.mean:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     frequency = bags.mapInArrow(_frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -46,8 +49,8 @@ def search(docs: DataFrame, queries: Column, k: int = 10, id_column: str = "doc_
     asked = asked.groupBy("query_id").agg(F.collect_list(F.struct("word", weight.alias("weight"))).alias("q")).select(
         "query_id", F.col("q.word").alias("words"), F.col("q.weight").alias("weights"))
 
-    shards = 1 + total.n // SHARD_ROWS
-    query_blocks = 1 + total.n // (20 * SHARD_ROWS)
+    shards = 1 + int(total.entries) // SHARD_ENTRIES
+    query_blocks = 1 + int(total.asked or 0) // QUERY_ENTRIES
     part = F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))
     held = bags.select("doc_id", "size", "words", "counts", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
                        _each(query_blocks).alias("part"))

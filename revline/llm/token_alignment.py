@@ -163,6 +163,15 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_column: st
         "count_sum long, groups string")
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    """Compressed at once, so that ids stay small in shuffles as well as in files."""
+    return pa.compress(ids.astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * int(n), "zstd"), np.int32).astype(np.int64)
+
+
 def _tokens(ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Tokens:
     return Tokens(ids, np.cumsum(sizes[ids]), np.concatenate([[0], np.cumsum(counts)]))
 
@@ -188,7 +197,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], known: Tokenizers) -> Iterator[pa
             yield pa.RecordBatch.from_pydict({
                 "chunk": [number], "doc_ids": pa.array([part["doc_id"].to_pylist()], pa.list_(part["doc_id"].type)),
                 "a_tokens": pa.array([counts[0]], pa.list_(pa.int32())), "b_tokens": pa.array([counts[1]], pa.list_(pa.int32())),
-                "a_ids": [ids[0].astype(np.int32).tobytes()], "b_ids": [ids[1].astype(np.int32).tobytes()],
+                "a_ids": [_packed(ids[0])], "b_ids": [_packed(ids[1])],
                 "pairs": pa.array([pairs], pa.list_(pa.int64())),
                 "rows": pa.array([np.bincount(in_text.columns, minlength=len(pairs))], pa.list_(pa.int32()))})
             number += 1
@@ -207,8 +216,9 @@ def _aligned(batches: Iterator[pa.RecordBatch], known: Tokenizers) -> Iterator[p
     for batch in batches:
         for k in range(batch.num_rows):
             chunk = {name: batch[name][k] for name in batch.schema.names}
-            a, b = (_tokens(np.frombuffer(chunk[f"{x}_ids"].as_buffer(), np.int32).astype(np.int64),
-                            _numbers(chunk[f"{x}_tokens"]), sizes) for x, sizes in (("a", known.a_sizes), ("b", known.b_sizes)))
+            counts = {x: _numbers(chunk[f"{x}_tokens"]) for x in "ab"}
+            a, b = (_tokens(_unpacked(chunk[f"{x}_ids"].as_buffer(), counts[x].sum()), counts[x], sizes)
+                    for x, sizes in (("a", known.a_sizes), ("b", known.b_sizes)))
             links, starts = _links(a, b)
             pair = np.searchsorted(_numbers(chunk["pair"]), links)
             cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)

@@ -55,3 +55,13 @@ def test_matches_never_cross_rows_and_empty_tables_work(spark):
     rows = removed(spark, ["0123456789", "abcdefghij", "0123456789abcdefghij"], 20)
     assert all(not r.spans for r in rows.values())
     assert removed(spark, [], 20) == {}
+
+
+def test_short_runs_stay(spark):
+    long, short = " ".join(f"w{k}" for k in range(55)), " ".join(f"verylongword{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, f"one {long} x"), (2, f"two {long} y"), (3, f"three {short}"), (4, f"four {short}")],
+                                 "doc_id long, text string")
+    found = repeats.remove_repeats(docs, 150).select("text_key", "spans")
+    joined = docs.join(found, repeats.text_key(docs.text) == found.text_key)
+    kept = {r.doc_id: r.t for r in joined.select("doc_id", repeats.without_spans(docs.text, found.spans, 50).alias("t")).collect()}
+    assert kept == {1: "onex", 2: "twoy", 3: f"three {short}", 4: f"four {short}"}

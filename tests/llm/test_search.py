@@ -24,7 +24,8 @@ def plain_bm25(texts, k):
 
 
 def test_same_as_scoring_everything(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_ROWS", 90)
+    monkeypatch.setattr(search, "SHARD_ENTRIES", 700)
+    monkeypatch.setattr(search, "QUERY_ENTRIES", 60)
     monkeypatch.setattr(search, "BLOCK_ROWS", 4)
     rng = random.Random(3)
     words = [f"w{k}" for k in range(120)]

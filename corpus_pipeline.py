@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from revline.llm import mixing, packing, quality, queries, repeats, simhash
 from revline.llm.storage import stored
 
+#: A repeated passage has more words than this; strings of so many bytes are searched for.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 150
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier passes. Null and empty texts do not pass."""
@@ -34,10 +37,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur elsewhere too, and with `n_chars` of what is left."""
-    found = repeats.remove_repeats(docs).where(F.size("spans") > 0).select(F.struct("text_key", "spans").alias("repeated"))
+    """Documents without passages of more than 50 words that occur elsewhere too, and with `n_chars` of what is left.
+
+    The search is for shorter strings, so that passages of short words are found; runs of fewer words stay.
+    """
+    found = repeats.remove_repeats(docs, PASSAGE_BYTES).where(F.size("spans") > 0).select(F.struct("text_key", "spans").alias("repeated"))
     joined = docs.join(found, repeats.text_key(F.col("text")) == F.col("repeated.text_key"), "left")
-    cut = joined.withColumn("text", repeats.without_spans(F.col("text"), F.col("repeated.spans")))
+    cut = joined.withColumn("text", repeats.without_spans(F.col("text"), F.col("repeated.spans"), PASSAGE_WORDS))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -80,25 +80,6 @@ def series_totals(monthly: DataFrame, keys: Sequence[str] = (),
             .select(*keys, "period", "net_value", "flags.is_tsc", "flags.is_peak", "basis", "portfolio"))
 
 
-def series_partials(monthly: DataFrame, keys: Sequence[str] = (),
-                    portfolios: Sequence[str] = DEFAULTS.portfolios) -> DataFrame:
-    """Per (keys, label, month): the sum and the last row's flags with its
-    arrival position, so that partials of one month can be combined later."""
-    tagged = monthly.select(*keys, "period", "net_value", "is_tsc", "is_peak", *ARRIVAL_ORDER,
-                            F.explode(_series_tags(portfolios)).alias("tag"))
-    arrival = F.struct(*ARRIVAL_ORDER)
-    return (tagged.groupBy(*keys, "tag.basis", "tag.portfolio", "period")
-            .agg(F.sum("net_value").alias("net_value"),
-                 F.max_by(F.struct(arrival.alias("at"), "is_tsc", "is_peak"), arrival).alias("last")))
-
-
-def combine_series(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Series totals (as ``series_totals`` gives) from partials of the same months."""
-    return (partials.groupBy(*keys, "basis", "portfolio", "period")
-            .agg(F.sum("net_value").alias("net_value"), F.max_by("last", F.col("last.at")).alias("last"))
-            .select(*keys, "period", "net_value", "last.is_tsc", "last.is_peak", "basis", "portfolio"))
-
-
 def _report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys, "period", F.col("net_value").cast(parsing.AMOUNT).alias("net_value"),
                      "is_tsc", "is_peak", "basis", "portfolio")

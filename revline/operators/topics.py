@@ -33,14 +33,23 @@ def persist_records(records: DataFrame, pattern: str = PERSIST_PATTERN) -> DataF
     return records.where(whole_match(F.col("topic"), pattern)).dropDuplicates(["topic", "kafka_offset"])
 
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+#: A bare number behind whole strings and other text, so that digits within strings are never taken for one.
+_BARE_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parsed_fields(value: Column) -> Column:
-    """The record's top-level fields as a text map, or null unless the value is
-    one complete JSON object. Numbers keep their digits as text.
+    """The record's top-level fields as a text map, or null unless the value is one complete JSON object.
 
-    The value is parsed as the only element of an array, so text after the object or a second object makes it invalid.
+    The value is parsed as the only element of an array and as a field with another one after it: text behind the object
+    breaks one of them. Numbers keep the text in which they are written, except in records that nest objects or arrays.
     """
-    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(one) == 1, one[0])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", strict)
+    closed = F.from_json(F.concat(F.lit('{"record":'), value, F.lit(',"end":1}')), "end int", strict)["end"] == 1
+    nests = F.regexp_replace(value, _STRING, "").rlike(r"\{.*\{|\[")
+    quoted = F.from_json(F.regexp_replace(value, _BARE_NUMBER, '$1"$2"'), "map<string,string>", strict)
+    return F.when((F.size(one) == 1) & closed, F.when(nests, one[0]).otherwise(quoted))
 
 
 def with_validation(records: DataFrame, key: str = RECORD_KEY) -> DataFrame:

@@ -1,24 +1,26 @@
-"""One stored table per persist topic."""
+"""One stored table per persist topic, upserted by appending.
+
+Every batch of records is appended as it comes, in a folder per topic. A table is read as the newest record of each key,
+so a batch costs no more than its own records, and records that come again change nothing. Every field that any valid
+record of a topic ever brought is a column of its table.
+"""
 
 from __future__ import annotations
 
 import os
 import zlib
 from collections.abc import Iterable
-from functools import reduce
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revline.operators import topics
 from revline.operators.settle import latest_by_key
-from revline.streaming.batches import batch_done, folder_entries, write_batch
+from revline.streaming.batches import folder_entries, read_batches, write_batch
 
-#: Column metadata: the record field that the column holds.
-RECORD_FIELD = "record_field"
-DEAD_LETTERS = "_dead_letters"
-_ORDER = {f"_{c}": c for c in topics.RECORD_ORDER}
+RECORDS, DEAD_LETTERS = "records", "dead_letters"
+_RECORDS = f"topic string, {topics.RECORD_KEY} string, published_at timestamp_ntz, kafka_offset long, fields map<string,string>"
+_DEAD_LETTERS = "topic string, kafka_offset long, reason string, record_value string"
 
 
 def write_persist_tables(records: DataFrame, root: str, pattern: str = topics.PERSIST_PATTERN) -> None:
@@ -32,87 +34,76 @@ def read_topic_table(spark: SparkSession, root: str, topic: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"topic={topic}"))
 
 
-def _latest_version(spark: SparkSession, table: str) -> int:
-    """Number of the table's last complete version, 0 if it has none."""
-    numbers = [int(n.removeprefix("batch=")) for n in folder_entries(spark, table) if n.startswith("batch=")]
-    return max((n for n in numbers if batch_done(spark, table, n)), default=0)
-
-
-def _read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(table, f"batch={version}"))
-
-
-def _field_columns(table: DataFrame) -> dict[str, str]:
-    """Record field -> column of a topic table."""
-    return {f.metadata[RECORD_FIELD]: f.name for f in table.schema if RECORD_FIELD in f.metadata}
-
-
-def _with_new_columns(columns: dict[str, str], fields: Iterable[str], key: str) -> dict[str, str]:
-    """Columns for further fields, named like them unless the name is taken in any letter case."""
-    columns = dict(columns)
-    taken = {c.lower() for c in (key, *_ORDER, *columns.values())}
-    for field in sorted(set(fields) - set(columns)):
-        name = field if field and field.lower() not in taken else f"{field}_{zlib.crc32(field.encode()):08x}"
-        taken.add(name.lower())
-        columns[field] = name
-    return columns
-
+def upsert_persist_tables(records: DataFrame, root: str, batch_id: int | None = None,
+                          pattern: str = topics.PERSIST_PATTERN) -> None:
+    """Upsert the records of every topic whose whole name matches ``pattern`` into the tables under ``root``.
 
-def upsert_persist_tables(records: DataFrame, root: str, pattern: str = topics.PERSIST_PATTERN,
-                          key: str = topics.RECORD_KEY) -> None:
-    """Upsert the records of every persist topic into the topic's own table under ``root``.
-
-    A table appears with its topic's first valid record and has one text column per field that any valid record brought.
-    Each key's row is its newest record as a whole, so records that come again change nothing. Rejected records go to
-    ``root/_dead_letters`` with their reason. Each call writes a new version of the tables it touches and leaves older
-    ones to running readers.
+    Records that a table cannot take go to the dead letters with their reason. A stream passes its ``batch_id``, so a
+    repeated batch overwrites its own files; other calls take the next free number.
     """
     spark = records.sparkSession
-    checked = topics.with_validation(topics.persist_records(records, pattern), key).persist()
+    if batch_id is None:
+        numbers = [int(n.removeprefix("batch=")) for n in folder_entries(spark, os.path.join(root, DEAD_LETTERS))
+                   if n.startswith("batch=")]
+        batch_id = 1 + max(numbers, default=-1)
+    checked = topics.with_validation(topics.persist_records(records, pattern)).persist()
     try:
-        rejected = os.path.join(root, DEAD_LETTERS)
-        write_batch(checked.where("reason IS NOT NULL").drop("fields"), rejected, _latest_version(spark, rejected) + 1)
-        valid = checked.where("reason IS NULL")
-        found = valid.select("topic", F.explode(F.map_keys("fields")).alias("field")).groupBy("topic").agg(
-            F.collect_set("field").alias("fields"))
-        for row in found.collect():
-            _upsert_table(valid.where(F.col("topic") == row.topic), os.path.join(root, quote(row.topic, safe="")),
-                          set(row.fields) - {key}, key)
+        valid = checked.where("reason IS NULL").withColumn(topics.RECORD_KEY, F.col("fields")[topics.RECORD_KEY])
+        write_batch(valid.select("topic", topics.RECORD_KEY, *topics.RECORD_ORDER, "fields"), os.path.join(root, RECORDS),
+                    batch_id, ["topic"])
+        write_batch(checked.where("reason IS NOT NULL").select("topic", "kafka_offset", "reason", "record_value"),
+                    os.path.join(root, DEAD_LETTERS), batch_id)
     finally:
         checked.unpersist()
 
 
-def _upsert_table(valid: DataFrame, table: str, fields: set[str], key: str) -> None:
-    spark = valid.sparkSession
-    version = _latest_version(spark, table)
-    stored = _read_version(spark, table, version) if version else None
-    columns = _with_new_columns(_field_columns(stored) if stored else {}, fields, key)
-    new = valid.select(F.col("fields")[key].alias(key), *[F.col(c).alias(n) for n, c in _ORDER.items()],
-                       *[F.col("fields")[f].alias(c) for f, c in columns.items()])
-    rows = new if stored is None else stored.unionByName(new, allowMissingColumns=True)
-    newest = latest_by_key(rows, [key], tuple(_ORDER))
-    named = [F.col(_quoted(c)).alias(c, metadata={RECORD_FIELD: f}) for f, c in columns.items()]
-    write_batch(newest.select(key, *_ORDER, *named), table, version + 1)
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    """All valid records with the number of their batch."""
+    path = os.path.join(root, RECORDS)
+    if not folder_entries(spark, path):
+        return spark.createDataFrame([], f"{_RECORDS}, batch long")
+    return spark.read.schema(f"{_RECORDS}, batch long").parquet(path)
+
+
+def newest_records(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all topic tables: topic, key and ``fields``, a text map of the key's newest record."""
+    newest = latest_by_key(_records(spark, root), ["topic", topics.RECORD_KEY], topics.RECORD_ORDER)
+    return newest.select("topic", topics.RECORD_KEY, "fields")
+
 
+def _topic_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of a topic with the first batch that brought it."""
+    named = _records(spark, root).select("topic", "batch", F.explode(F.map_keys("fields")).alias("field"))
+    return named.where(F.col("field") != topics.RECORD_KEY).groupBy("topic", "field").agg(F.min("batch").alias("batch"))
 
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
+
+def _columns(fields: Iterable[str]) -> dict[str, str]:
+    """Field -> column, named like the field unless that name is taken in any letter case."""
+    columns, taken = {}, {topics.RECORD_KEY}
+    for field in fields:
+        columns[field] = field if field and field.lower() not in taken else f"{field}_{zlib.crc32(field.encode()):08x}"
+        taken.add(columns[field].lower())
+    return columns
 
 
 def persist_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Topic -> its table as it is now."""
-    found = {unquote(n): os.path.join(root, n) for n in folder_entries(spark, root) if n != DEAD_LETTERS}
-    versions = {topic: (path, _latest_version(spark, path)) for topic, path in found.items()}
-    return {topic: _read_version(spark, path, v) for topic, (path, v) in sorted(versions.items()) if v}
+    """Topic -> its table as it is now, with a text column per field. Columns keep their names as others come."""
+    fields: dict[str, list[str]] = {r.topic: [] for r in _records(spark, root).select("topic").distinct().collect()}
+    for row in _topic_fields(spark, root).orderBy("topic", "batch", "field").collect():
+        fields[row.topic].append(row.field)
+    newest = newest_records(spark, root)
+    return {topic: newest.where(F.col("topic") == topic).select(
+        topics.RECORD_KEY, *[F.col("fields")[f].alias(c) for f, c in _columns(names).items()]) for topic, names in fields.items()}
 
 
-def persist_table_cells(spark: SparkSession, root: str, key: str = topics.RECORD_KEY) -> DataFrame:
+def persist_table_cells(spark: SparkSession, root: str) -> DataFrame:
     """All topic tables as one: a row per topic, key and further column, with the record's value as text."""
-    def cells(topic: str, table: DataFrame) -> DataFrame:
-        pairs = [F.struct(F.lit(f).alias("field"), F.col(_quoted(c)).alias("value")) for f, c in _field_columns(table).items()]
-        return table.select(F.lit(topic).alias("topic"), key, F.explode(F.array(*pairs)).alias("c")).select(
-            "topic", key, "c.field", "c.value")
-
-    tables = [cells(topic, t) for topic, t in persist_tables(spark, root).items() if _field_columns(t)]
-    empty = spark.createDataFrame([], f"topic string, {key} string, field string, value string")
-    return reduce(DataFrame.unionByName, tables) if tables else empty
+    names = _topic_fields(spark, root).groupBy("topic").agg(F.sort_array(F.collect_list("field")).alias("names"))
+    return newest_records(spark, root).join(names, "topic").select(
+        "topic", topics.RECORD_KEY, "fields", F.explode("names").alias("field")).select(
+        "topic", topics.RECORD_KEY, "field", F.col("fields")[F.col("field")].alias("value"))
+
+
+def dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Records that no table could take, each once, with the reason."""
+    return read_batches(spark, os.path.join(root, DEAD_LETTERS), _DEAD_LETTERS).dropDuplicates(["topic", "kafka_offset"])

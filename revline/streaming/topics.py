@@ -1,11 +1,7 @@
 """Streaming sink for persist topics: every topic whose name ends in
 'persist' is upserted into its own table keyed by ``postgres_pk`` (newest
 record by publish time and offset wins), and records the upsert cannot
-accept go to a dead-letter table with their reason.
-
-Tables hold each key's newest record as a text map, so a field that appears
-in later records becomes a column without rewriting the table.
-"""
+accept go to the dead letters with their reason."""
 
 from __future__ import annotations
 
@@ -17,72 +13,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revline.operators import topics
-from revline.operators.settle import latest_by_key
-from revline.streaming.store import PART, BatchCache, Commits, VersionedTable, bucket_of
-
-RECORD_SCHEMA = "postgres_pk string, published_at timestamp_ntz, kafka_offset bigint, fields map<string,string>"
-DEAD_SCHEMA = "topic string, kafka_offset bigint, reason string"
+from revline.sources import topic_tables
 
 
 class TopicUpsertJob:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
-                 pattern: str = topics.PERSIST_PATTERN):
-        self.spark, self.root, self.buckets, self.pattern = spark, root, buckets, pattern
-        self.commits = Commits(spark, root)
-        self.dead = VersionedTable(spark, os.path.join(root, "dead_letters"), DEAD_SCHEMA, self.commits)
-
-    def table(self, topic: str) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "tables", topic), RECORD_SCHEMA, self.commits)
+    """Keeps the topic tables under ``root`` current. They lie there together with the saved progress."""
 
-    def step(self, batch: DataFrame, batch_id: int, cache: BatchCache) -> None:
-        kept = cache(topics.persist_records(batch, self.pattern))
-        dead = topics.dead_letters(kept).withColumn(
-            PART, bucket_of(F.concat_ws("/", "topic", F.col("kafka_offset").cast("string")), self.buckets))
-        touched = dead.select(PART).distinct()
-        parts = [r[0] for r in touched.collect()]
-        merged = (self.dead.read(parts, upto=batch_id - 1).unionByName(dead)
-                  .dropDuplicates(["topic", "kafka_offset"]))
-        self.dead.write(merged, touched, batch_id)
-        valid = topics.valid_records(kept).select("topic", topics.RECORD_KEY, *topics.RECORD_ORDER, "fields")
-        for topic in sorted(r.topic for r in valid.select("topic").distinct().collect()):
-            rows = valid.where(F.col("topic") == topic).drop("topic")
-            rows = latest_by_key(rows, [topics.RECORD_KEY], topics.RECORD_ORDER).withColumn(
-                PART, bucket_of(F.col(topics.RECORD_KEY), self.buckets))
-            table = self.table(topic)
-            touched = rows.select(PART).distinct()
-            parts = [r[0] for r in touched.collect()]
-            current = table.read(parts, upto=batch_id - 1)
-            table.write(latest_by_key(current.unionByName(rows), [topics.RECORD_KEY, PART], topics.RECORD_ORDER),
-                        touched, batch_id)
+    def __init__(self, spark: SparkSession, root: str, pattern: str = topics.PERSIST_PATTERN):
+        self.spark, self.root, self.pattern = spark, root, pattern
 
-    def _run(self, batch: DataFrame, batch_id: int) -> None:
-        batch_id = self.commits.version(batch_id)
-        if self.commits.done(batch_id):
-            return
-        cache = BatchCache()
-        try:
-            self.step(batch, batch_id, cache)
-            self.commits.commit(batch_id)
-        finally:
-            cache.release()
+    def start(self, stream: DataFrame, available_now: bool = False, interval: str = "3 seconds") -> StreamingQuery:
+        """Start or resume the job on a stream of records."""
+        writer = (stream.writeStream.option("checkpointLocation", os.path.join(self.root, "_checkpoint"))
+                  .foreachBatch(lambda batch, number: topic_tables.upsert_persist_tables(batch, self.root, number, self.pattern)))
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = False,
-              interval: str = "3 seconds") -> StreamingQuery:
-        w = stream.writeStream.foreachBatch(self._run).option("checkpointLocation", checkpoint)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-        return w.start()
+    def cells(self) -> DataFrame:
+        """All tables as one, a row per topic, key and further column."""
+        return topic_tables.persist_table_cells(self.spark, self.root)
 
     def records(self, topic: str, fields: Sequence[str]) -> DataFrame:
         """The topic's table with the given fields as text columns."""
-        t = self.table(topic).read()
-        return t.select(topics.RECORD_KEY, *[F.col("fields")[f].alias(f) for f in fields])
+        rows = topic_tables.newest_records(self.spark, self.root).where(F.col("topic") == topic)
+        return rows.select(topics.RECORD_KEY, *[F.col("fields")[f].alias(f) for f in fields])
 
     def accounts(self) -> DataFrame:
         return self.records("crm_account_persist", topics.ACCOUNT_FIELDS)
 
     def leads(self) -> DataFrame:
-        return self.records("lead_persist", topics.LEAD_FIELDS).withColumn(
-            "score", topics.whole_number(F.col("score")))
+        return self.records("lead_persist", topics.LEAD_FIELDS).withColumn("score", topics.whole_number(F.col("score")))
 
     def dead_letters(self) -> DataFrame:
-        return self.dead.read().drop(PART)
+        return topic_tables.dead_letters(self.spark, self.root).select("topic", "kafka_offset", "reason")

@@ -1,7 +1,6 @@
 """Laws the reports obey on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from collections import Counter
-from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -9,7 +8,6 @@ from revline.operators import monthly, quarterly, segmentation, typed
 from revline.plans import reports, stores
 from revline.plans.transactions import cleaned
 from revline.sources.tables import transaction_feed
-from revline.streaming.store import order_range_of
 
 
 def bag(df):
@@ -59,11 +57,3 @@ def test_per_unit_months_add_up_to_the_business(spark, odd):
     whole = reports.monthly_baseline(spark, odd).unionByName(reports.monthly_peak(spark, odd)) \
         .unionByName(reports.monthly_tsc(spark, odd)).select("basis", "period", F.col("net_value").alias("v"))
     assert bag(summed) == bag(whole)
-
-
-def test_order_range_partition(spark):
-    df = spark.createDataFrame([("4000004440-000030",), ("4000004499-000010",), ("4000104440-000010",), ("L7",)],
-                               "pk string")
-    got = [r.p for r in df.select(order_range_of(F.col("pk"), 100_000).alias("p")).collect()]
-    assert got == ["40000", "40000", "40001", "other"]
-    assert D(4000004440) // 100_000 == 40000

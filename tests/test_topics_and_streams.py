@@ -52,7 +52,6 @@ def test_fanout_dead_letters_and_upserts(spark):
 def _run_twice(spark, df, job, order_col):
     """Feed ``df`` to ``job`` as two file drops with a restart in between."""
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    checkpoint = os.path.join(job.root, "_checkpoint")
     cut = df.agg(F.percentile_approx(order_col, 0.5)).first()[0]
     for i, part in enumerate([df.where(F.col(order_col) <= cut), df.where(F.col(order_col) > cut)]):
         part.write.mode("overwrite").parquet(os.path.join(src, f"drop{i}"))
@@ -60,7 +59,7 @@ def _run_twice(spark, df, job, order_col):
             if name.endswith(".parquet"):
                 os.rename(os.path.join(src, f"drop{i}", name), os.path.join(src, f"{i}-{name}"))
         stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "2").parquet(src)
-        job.start(stream, checkpoint, available_now=True).awaitTermination()
+        job.start(stream, available_now=True).awaitTermination()
 
 
 def _story(spark):
@@ -79,17 +78,15 @@ def _story(spark):
 
 def test_ratings_stream_equals_batch(spark):
     f = _story(spark)
-    job = RatingsJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4)
+    job = RatingsJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     _run_twice(spark, f, job, "arrived_at")
     expected = segmentation.customer_segmentation(segmentation.valid_segmentation_rows(cleaned(f)))
     assert Counter(map(tuple, job.result().collect())) == Counter(map(tuple, expected.collect()))
 
 
 def test_monthly_stream_equals_batch(spark):
-    from revline.streaming.store import order_range_of
     f = _story(spark)
-    job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4,
-                     key_partition=lambda c: order_range_of(c, 10))
+    job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     _run_twice(spark, f, job, "arrived_at")
     rows = monthly.monthly_rows(typed.type_transactions(cleaned(f)))
     expected = monthly.monthly_class(rows, "Basic Forecast").unionByName(monthly.monthly_class(rows, "PEAK")) \
@@ -99,7 +96,7 @@ def test_monthly_stream_equals_batch(spark):
 
 def test_topic_stream_equals_batch(spark):
     recs = _records(spark)
-    job = TopicUpsertJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4)
+    job = TopicUpsertJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     _run_twice(spark, recs, job, "published_at")
     assert Counter(map(tuple, job.accounts().collect())) == Counter(map(tuple, topics.crm_accounts(recs).collect()))
     assert Counter(map(tuple, job.leads().collect())) == Counter(map(tuple, topics.leads(recs).collect()))
@@ -107,19 +104,16 @@ def test_topic_stream_equals_batch(spark):
         map(tuple, topics.dead_letters(topics.persist_records(recs)).collect()))
 
 
-def test_new_checkpoint_over_old_tables_skips_nothing(spark):
-    root, src = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
-    job = TopicUpsertJob(spark, root, buckets=2)
-    for i in (1, 2):
-        # The records are made up for the test.
-        rows = [("lead_persist", i, dt.datetime(2019, 1, i), f'{{"postgres_pk": {i}, "stage": "s{i}"}}')]
-        df = spark.createDataFrame(rows, "topic string, kafka_offset long, published_at timestamp_ntz, record_value string")
-        df.write.parquet(os.path.join(src, str(i)))
-        stream = spark.readStream.schema(df.schema).parquet(os.path.join(src, str(i)))
-        for _ in range(2):
-            job.start(stream, os.path.join(root, f"_checkpoint{i}"), available_now=True).awaitTermination()
-    assert {(r.postgres_pk, r.stage) for r in job.leads().collect()} == {("1", "s1"), ("2", "s2")}
-    assert len([n for n in os.listdir(os.path.join(root, "_queries")) if not n.startswith(".") and "None" not in n]) == 2
+def test_only_whole_json_objects_are_records(spark):
+    # The records are made up for the test.
+    good = {'{"k":1.10,"n":-1e3,"t":"a \\" 12","u":null}': {"k": "1.10", "n": "-1e3", "t": 'a " 12', "u": None},
+            ' {"k":true} ': {"k": "true"}, "{}": {}, '{"k":12345678901234567890.123456789012345}': {"k": "12345678901234567890.123456789012345"},
+            '{"k":"' + "x1" * 20000 + '"}': {"k": "x1" * 20000}, '{"k":{"a":[1]},"n":2}': {"k": '{"a":[1]}', "n": "2"}}
+    bad = ['{"k":"1"}] junk', '{"k":1}{"k":2}', '{"k":1},{"k":2}', '{"k":NaN}', '{"k":01}', '{"k":1,}', '{"k":1}}', "{'k':1}", "[]",
+           "null", "tru", "", None, '{"k":1 2}']
+    rows = spark.createDataFrame([(v,) for v in [*good, *bad]], "v string")
+    found = {r.v: r.f for r in rows.select("v", topics.parsed_fields(rows.v).alias("f")).collect()}
+    assert found == good | dict.fromkeys(bad)
 
 
 def test_one_table_per_persist_topic(spark):

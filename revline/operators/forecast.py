@@ -4,7 +4,8 @@ Each series is one row: its quarterly history as an array. Starting values,
 the smoothing recurrence and the predictions are SQL higher-order functions
 (``aggregate``/``transform``) evaluated per row on the executors, so the cost
 grows with the number of series and the work spreads over all partitions.
-The scenarios are attached by exploding a literal array, never by a join.
+The scenarios are attached by exploding a literal array, never by a join. Only the parameter fit, which tries hundreds of
+sets for every series, runs the recurrence over NumPy matrices of series by parameters.
 
 Definition, for a series y[0..n-1], season length L, K = n div L whole
 seasons and lead m (alpha smooths the level, beta the season, gamma the trend):
@@ -23,15 +24,21 @@ A zero divisor or a non-finite value nulls the states of that series only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from revline.functions import parsing, periods
 from revline.settings import BASELINE, CUMULATIVE_SUFFIX, QUARTER_SUFFIX, TSC, ForecastSettings, Scenario
 
 DEFAULTS = ForecastSettings()
+#: Series in one matrix of a parameter fit; it takes about 200 KB for each under the default grid.
+SERIES_AT_ONCE = 256
 
 
 def dense_series(quarterly: DataFrame, keys: Sequence[str] = (),
@@ -124,8 +131,8 @@ def _start_expr(L: int, K: int) -> str:
             f"'b', array(CAST(NULL AS DOUBLE), {_trend_expr(L)}), 'i', {_season_expr(L, K)})")
 
 
-def _states_expr(n: int, L: int, K: int, init: str | None = None) -> str:
-    init = init or _start_expr(L, K)
+def _states_expr(n: int, L: int, K: int) -> str:
+    init = _start_expr(L, K)
     level = (f"CASE WHEN t >= {L} THEN try_divide(sc.alpha * y[t], acc.i[t - {L}]) ELSE sc.alpha * y[t] END"
              f" + (1D - sc.alpha) * (acc.s[t - 1] + acc.b[t - 1])")
     step = (f"(acc, t) -> transform(array({level}), s -> named_struct("
@@ -203,42 +210,45 @@ def to_cents(c):
     return F.round(c, 2).cast(parsing.AMOUNT)
 
 
-def _params(alpha, beta, gamma) -> F.Column:
-    return F.struct(F.lit("fit").alias("name"), alpha.alias("alpha"), beta.alias("beta"),
-                    gamma.alias("gamma"), F.lit(0.0).alias("uplift"))
+def _fits(y: np.ndarray, level: np.ndarray, trend: np.ndarray, season: np.ndarray, parameters: np.ndarray,
+          settings: ForecastSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Squared error and next forecast of each series under each parameter set, one step at a time for all at once.
 
-
-def parameter_grid(values: Sequence[float]) -> F.Column:
-    """Every (alpha, beta, gamma) with each taken from ``values``."""
-    v = "array(" + ", ".join(f"{float(x)!r}D" for x in values) + ")"
-    point = "named_struct('name', 'fit', 'alpha', a, 'beta', b, 'gamma', c, 'uplift', 0D)"
-    return F.expr(f"explode(flatten(transform({v}, a -> flatten(transform({v}, b -> transform({v}, c -> {point}))))))")
-
-
-def _neighbours(best: str, step: float) -> F.Column:
-    """The 27 points within one ``step`` of ``best`` on each axis, kept inside (0, 1)."""
-    def axis(name: str, d: float) -> F.Column:
-        v = F.col(f"{best}.{name}") + F.lit(d)
-        return F.least(F.greatest(v, F.lit(step / 2)), F.lit(1 - step / 2))
-    ds = (-step, 0.0, step)
-    return F.explode(F.array(*[_params(axis("alpha", a), axis("beta", b), axis("gamma", g))
-                               for a in ds for b in ds for g in ds]))
-
-
-def _best_fit(candidates: DataFrame, keys: Sequence[str], n: int, L: int, K: int, m: int) -> DataFrame:
-    """Per key, the candidate ``sc`` with the least in-sample squared error."""
-    st = candidates.withColumn("st", F.expr(_states_expr(n, L, K, "start")))
-    st = st.withColumn("st", F.when(F.expr(_valid_expr()), F.col("st")))
-    f = st.withColumn("f", F.expr(_forecast_expr(n, L, m)))
-    sse = F.expr(f"aggregate(sequence({L}, {n - 1}), 0D, (a, t) -> a + pow(f[t] - y[t], 2))")
-    scored = f.select(*keys, "y", "start", *(["tsc_offset"] if "tsc_offset" in candidates.columns else []),
-                      "sc", sse.alias("sse"), F.expr(f"f[{n}]").alias("next_forecast"))
-    # Rank unusable fits last instead of filtering them: a filter on ``sse``
-    # would be pushed below the projections and re-evaluate the whole fold.
-    rank = F.when(F.col("sse").isNull() | F.isnan("sse"), F.lit(float("inf"))).otherwise(F.col("sse"))
-    return scored.groupBy(*keys).agg(
-        F.first("y").alias("y"), F.first("start").alias("start"),
-        F.min_by(F.struct("sc", "sse", "next_forecast"), rank).alias("b"))
+    Series are rows. ``parameters`` has an (alpha, beta, gamma) for every column, or for every row and column. The states
+    and predictions are those of ``fitted_states``; the error is infinite where one of the states is not a number.
+    """
+    n, L, _, m = _check(settings)
+    alpha, beta, gamma = np.moveaxis(parameters, -1, 0)
+    shape = np.broadcast_shapes(alpha.shape, (len(y), 1))
+    s, b = ([None, np.broadcast_to(x[:, None], shape)] for x in (level, trend))
+    i = [np.broadcast_to(season[:, k:k + 1], shape) for k in range(season.shape[1])]
+    for t in range(2, n):
+        now = y[:, t:t + 1]
+        s.append((alpha * now / i[t - L] if t >= L else alpha * now) + (1 - alpha) * (s[t - 1] + b[t - 1]))
+        b.append(gamma * (s[t] - s[t - 1]) + (1 - gamma) * b[t - 1])
+        if t >= L:
+            i.append(beta * now / s[t] + (1 - beta) * i[t - L])
+
+    def predicted(t: int) -> np.ndarray:
+        if t == m + 1:
+            return (s[1] + m * b[1]) * i[1]
+        return (s[t - m] + m * b[t - m]) * i[t - L] if t - m >= 2 and t >= L else np.zeros(shape)
+
+    error = sum((predicted(t) - y[:, t:t + 1]) ** 2 for t in range(L, n))
+    finite = np.all([np.isfinite(x) for x in (*s[1:], *b[1:], *i)], 0)
+    return np.where(finite & ~np.isnan(error), error, np.inf), predicted(n)
+
+
+def _best_fits(y: np.ndarray, level: np.ndarray, trend: np.ndarray, season: np.ndarray, grid: np.ndarray, step: float,
+               settings: ForecastSettings) -> np.ndarray:
+    """alpha, beta, gamma, squared error and next forecast of each series' best fit."""
+    row = np.arange(len(y))
+    error, _ = _fits(y, level, trend, season, grid, settings)
+    around = np.array(list(product((-step, 0.0, step), repeat=3)))
+    near = np.clip(grid[error.argmin(1)][:, None] + around, step / 2, 1 - step / 2)
+    error, forecast = _fits(y, level, trend, season, near, settings)
+    best = error.argmin(1)
+    return np.column_stack([near[row, best], error[row, best], forecast[row, best]])
 
 
 def fit_smoothing_parameters(series: DataFrame, keys: Sequence[str] = (),
@@ -251,28 +261,31 @@ def fit_smoothing_parameters(series: DataFrame, keys: Sequence[str] = (),
 
     The fit minimises the squared error of the in-sample fixed-lead
     predictions: over every point of the grid, then over the 27 points one
-    ``step`` around each series' best. Starting values are computed once per
-    series, and the best point is kept by one aggregation per key
-    (``min_by``), reduced map-side before the shuffle.
+    ``step`` around each series' best. Series need no shuffle: each Arrow batch
+    is a matrix of series by parameters, through which the recurrence runs once.
     """
-    n, L, K, m = _check(settings)
-    # Candidates multiply the work per series. Spread the series over an
-    # explicit number of partitions first: adaptive execution would otherwise
-    # pack the small, pre-fan-out series into a handful of tasks.
-    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = series.select(*keys, "y", F.expr(_start_expr(L, K)).alias("start"))
-    spread = spread.repartition(parts, *keys) if keys else spread
-    first = _best_fit(spread.withColumn("sc", parameter_grid(grid)), keys, n, L, K, m)
-    fine = first.select(*keys, "y", "start", _neighbours("b.sc", step).alias("sc"))
-    fine = fine.repartition(parts, *keys) if keys else fine
-    best = _best_fit(fine, keys, n, L, K, m)
-    points = n - L
-    usable = F.col("b.sse").isNotNull() & ~F.isnan("b.sse") & (F.col("b.sse") < float("inf"))
-    return best.select(*keys, F.when(usable, F.col("b")).alias("b")).select(
-        *keys, F.col("b.sc.alpha").alias("alpha_level"), F.col("b.sc.beta").alias("beta_season"),
-        F.col("b.sc.gamma").alias("gamma_trend"), F.col("b.sse").alias("sse"),
-        F.sqrt(F.col("b.sse") / points).alias("rmse"), F.lit(points).alias("points"),
-        F.col("b.next_forecast").alias("next_forecast"))
+    n, L, K, _ = _check(settings)
+    points = np.array(list(product(map(float, grid), repeat=3)))
+    fitted = ["alpha_level", "beta_season", "gamma_trend", "sse", "next_forecast"]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def numbers(column: pa.Array) -> np.ndarray:
+            return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+
+        for batch in (b.slice(k, SERIES_AT_ONCE) for b in batches for k in range(0, b.num_rows, SERIES_AT_ONCE)):
+            y, season = (numbers(batch[c].flatten()).reshape(batch.num_rows, -1) for c in ("_y", "_season"))
+            with np.errstate(all="ignore"):
+                found = _best_fits(y, numbers(batch["_level"]), numbers(batch["_trend"]), season, points, step, settings)
+            unusable = ~np.isfinite(found[:, fitted.index("sse")])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[k] for k in keys), *(pa.array(c, mask=unusable) for c in found.T)], [*keys, *fitted])
+
+    started = series.select(*keys, F.col("y").alias("_y"), F.expr(_level_expr()).alias("_level"),
+                            F.expr(_trend_expr(L)).alias("_trend"), F.expr(_season_expr(L, K)).alias("_season"))
+    schema = StructType([started.schema[k] for k in keys] + [StructField(c, DoubleType()) for c in fitted])
+    scored = n - L
+    return started.mapInArrow(fit, schema).select(
+        *keys, *fitted[:4], F.sqrt(F.col("sse") / scored).alias("rmse"), F.lit(scored).alias("points"), "next_forecast")
 
 
 def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),

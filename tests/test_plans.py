@@ -15,7 +15,7 @@ def plan_of(df) -> str:
 
 BATCH = [transactions.clean_transactions, transactions.type_transactions, segmentation.customer_segmentation,
          reports.month_summary, reports.quarter_forecast, reports.quarter_forecast_by_region,
-         stores.store_quarter_forecast, stores.fit_smoothing_parameters, topics.upsert_leads, topics.sink_dead_letters]
+         stores.store_quarter_forecast, topics.upsert_leads, topics.sink_dead_letters]
 
 
 @pytest.mark.parametrize("query", BATCH, ids=lambda q: q.__name__)

@@ -36,8 +36,8 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
     273: (39, 59, 78, 83, 89, 91, 118, 125, 156, 166, 178, 181, 182, 199, 227, 236, 250),
 }
-BLOCK_BYTES = 2 << 20
-BUCKET_KEYS = 3_000_000
+BLOCK_BYTES = 1 << 20
+BUCKET_KEYS = 1_000_000
 SLICE = 1 << 17
 
 _BLOCK = "block long, ends array<long>, copies array<boolean>, data binary"
@@ -223,19 +223,14 @@ def _suffixes(block: _Block, length: int, modulus: int) -> tuple[dict[str, np.nd
     return {"sure": keys[sure], "open": keys[~sure]}, positions, place[inverse]
 
 
-def _bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket starts in sorted keys, plus the end. Buckets are equal ranges of the key."""
-    limits = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
-
-
 def _dealt(block: _Block, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """One row per bucket with the sorted keys that fall into it."""
-    cut = {name: (keys, _bounds(keys, buckets)) for name, keys in columns.items()}
-    used = [k for k in range(buckets) if any(b[k] < b[k + 1] for _, b in cut.values())]
+    """One row per bucket that holds any of the sorted keys. Buckets are equal ranges of the key."""
+    bucket = {name: (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32) for name, keys in columns.items()}
+    used = np.unique(np.concatenate(list(bucket.values())))
+    cut = {name: (keys, np.append(np.searchsorted(bucket[name], used), len(keys))) for name, keys in columns.items()}
     return pa.RecordBatch.from_pydict(
-        {"block": pa.array([block.id] * len(used), pa.int64()), "bucket": pa.array(used, pa.int32())}
-        | {name: pa.array([keys[b[k]:b[k + 1]].tobytes() for k in used], pa.binary()) for name, (keys, b) in cut.items()})
+        {"block": pa.array([block.id] * len(used), pa.int64()), "bucket": pa.array(used.astype(np.int32))}
+        | {name: pa.array([keys[x:y].tobytes() for x, y in zip(at, at[1:])], pa.binary()) for name, (keys, at) in cut.items()})
 
 
 def _gathered(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from revline.llm.storage import stored
 from revline.llm.text_buffers import slices
 
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 20
 #: How the byte-level tokenizer cuts text before it merges bytes.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 

@@ -20,6 +20,8 @@ from revline.llm.storage import stored
 
 BLOCKS = 4096
 BROADCAST_SOURCES = 10_000
+#: About how many words of the mix one partition holds.
+PARTITION_WORDS = 4_000_000
 _LOWEST = -(1 << 63)
 
 
@@ -74,6 +76,12 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     The last pass over a source stops at the document that brings it nearest to its target. The plan depends only on
     the rows and the seed, so reruns agree. No rows give no rows. Other columns are kept; one named `mix` is replaced.
     """
+    return _planned(docs, weights, most, shards, seed, id_column, text_column, source_column)[0]
+
+
+def _planned(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, shards: int = 16, seed: int = 0,
+             id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> tuple[DataFrame, int]:
+    """The plan and the number of words in all documents."""
     session = docs.sparkSession
     order = F.xxhash64(F.col(id_column), F.lit(seed))
     rows = docs.withColumn("mix", F.struct(
@@ -98,7 +106,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     shard = F.transform(copies, lambda k: F.size(F.filter(
         "mix_plan.limits", lambda limit: limit <= k * BLOCKS + F.col("mix.block"))))
     return rows.join(plan, F.col("mix.source").eqNullSafe(F.col("mix_plan.source"))).withColumn("mix", F.struct(
-        "mix.size", "mix_plan.source_size", "mix_plan.target", shard.alias("shards"))).drop("mix_plan")
+        "mix.size", "mix_plan.source_size", "mix_plan.target", shard.alias("shards"))).drop("mix_plan"), sum(sizes.values())
 
 
 def _ends(sized: DataFrame, blocks: DataFrame, rest: dict[str | None, float]) -> dict[str | None, int]:
@@ -119,8 +127,13 @@ def _ends(sized: DataFrame, blocks: DataFrame, rest: dict[str | None, float]) ->
 
 
 def mixed(docs: DataFrame, shards: int = 16, seed: int = 0, id_column: str = "doc_id", **settings) -> DataFrame:
-    """The mix itself: the columns of `docs`, each row as often as it is taken, shard by shard and shuffled within."""
-    drawn = plan_mix(docs, shards=shards, seed=seed, id_column=id_column, **settings).select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.posexplode("mix.shards").alias("copy", "shard"))
-    return (drawn.repartition(shards, "shard")
-            .sortWithinPartitions("shard", F.xxhash64(f"row.{id_column}", "copy", F.lit(seed))).select("row.*"))
+    """The mix itself: the columns of `docs`, each row as often as it is taken, shard by shard and shuffled within.
+
+    Each shard fills as many partitions, one after another, as its words need; a hash deals its rows out among them.
+    """
+    plan, words = _planned(docs, shards=shards, seed=seed, id_column=id_column, **settings)
+    drawn = plan.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.posexplode("mix.shards").alias("copy", "shard"))
+    parts = 1 + words // (shards * PARTITION_WORDS)
+    order = F.xxhash64(f"row.{id_column}", "copy", F.lit(seed))
+    part = F.col("shard") * parts + F.pmod(order, F.lit(parts))
+    return drawn.repartitionById(shards * parts, part.cast("int")).sortWithinPartitions(order).select("row.*")

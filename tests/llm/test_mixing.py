@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revline.llm import mixing
 
@@ -39,6 +40,24 @@ def test_mix_is_near_its_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == +Counter({r.doc_id: len(r.shards) for r in plan})
 
 
+def test_shards_fill_partitions_of_their_own(spark, monkeypatch):
+    """One source holds nearly all rows; every shard has four partitions, each with an even share of the mix."""
+    monkeypatch.setattr(mixing, "PARTITION_WORDS", 2000)
+    rows = [(k, "w " * 10, "a" if k % 50 else "b") for k in range(2900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    shards = {r.doc_id: r.mix.shards for r in mixing.plan_mix(docs, shards=4).collect()}
+    placed = mixing.mixed(docs, shards=4).withColumn("part", F.spark_partition_id()).collect()
+    sizes = Counter(r.part for r in placed)
+    assert set(sizes) == set(range(16)) and max(sizes.values()) < 2 * min(sizes.values())
+    assert all(r.part // 4 in shards[r.doc_id] for r in placed)
+
+
+def test_repeated_rows_are_taken_together(spark):
+    docs = spark.createDataFrame([(k // 2, "a b c", "x") for k in range(600)], "doc_id long, text string, source string")
+    taken = Counter((r.doc_id, len(r.mix.shards)) for r in mixing.plan_mix(docs).collect())
+    assert set(taken.values()) == {2} and len(taken) == 300
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mixed(docs).count() == 0

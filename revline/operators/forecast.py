@@ -297,6 +297,7 @@ def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),
     emits itself, its running-total row (baseline quarters) and, for the
     key's first row only, the scenario rows. All windows cluster by the keys,
     so the plan has one exchange, and the quarter rows are computed once.
+    A report without keys has its scenario rows even if there are no quarter rows.
     With ``exact``, ``exact_value`` carries each scenario's unrounded double.
     """
     n, L, K, m = _check(settings)
@@ -307,8 +308,13 @@ def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),
     per_key = Window.partitionBy(*keys)
     running = (Window.partitionBy(*keys, "basis", "portfolio").orderBy("period")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    first = Window.partitionBy(*keys).orderBy("basis", "portfolio", "period")
-    r = (quarter_rows.select(*cols)
+    first = Window.partitionBy(*keys).orderBy("_is_row", "basis", "portfolio", "period")
+    rows = quarter_rows.select(*cols, F.lit(True).alias("_is_row"))
+    if not keys:
+        carrier = rows.sparkSession.range(0, 1, 1, 1).select(
+            *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols), F.lit(False).alias("_is_row"))
+        rows = rows.unionByName(carrier)
+    r = (rows
          .withColumn("y", F.array(*[F.coalesce(F.sum(F.when(base & (slot == i), F.col("net_value").cast("double")))
                                                .over(per_key), F.lit(0.0)) for i in range(n)]))
          .withColumn("tsc_offset", F.coalesce(F.sum(F.when(tsc, F.col("net_value"))).over(per_key), F.lit(0))
@@ -316,7 +322,7 @@ def forecast_report(quarter_rows: DataFrame, keys: Sequence[str] = (),
          .withColumn("_cum", F.sum("net_value").over(running).cast(parsing.AMOUNT))
          .withColumn("_first", F.row_number().over(first) == 1))
     kind = F.explode(F.array_compact(F.array(
-        F.lit("row"), F.when(base, F.lit("cum")),
+        F.when(F.col("_is_row"), F.lit("row")), F.when(base, F.lit("cum")),
         *[F.when(F.col("_first"), F.lit(f"s{i}")) for i in range(len(settings.scenarios))])))
     r = r.withColumn("_kind", kind)
     is_fc = F.col("_kind").startswith("s")

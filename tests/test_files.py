@@ -3,6 +3,7 @@ files the tests write. File contents are made up for the tests."""
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -171,6 +172,33 @@ def test_feeds_share_an_inbox(spark):
     assert (again.count(), still.count()) == (4, 3)
 
 
+def test_feeds_land_a_second_file_of_the_same_name(spark):
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for day in (1, 2):
+        _write(root, "inbox/marketo_1.csv", ["Id;Stage", f"{day};x"], day * 86_400)
+        landed, _ = ingest.ingest_feeds(spark, root, work)
+    assert {(r.source_file, r.fields[0]) for r in landed.collect()} == {("marketo_1.csv", "1"), ("marketo_1.172800000.csv", "2")}
+
+
+def test_a_running_ingest_lands_a_second_file_of_the_same_name(spark):
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    places = [os.path.join(work, name) for name in ("landing", "quarantine", "checkpoint")]
+    inbox, rows = os.path.join(root, "inbox"), []
+    os.mkdir(inbox)
+    query = ingest.start_ingest(spark, inbox, *places, poll_interval="200 milliseconds", consumed=os.path.join(work, "consumed"))
+    try:
+        for day in (1, 2):
+            _write(root, "inbox/transaction_data_1.csv", [HEADER, f"01.01.2019;01.01.2019;{day};1,00"], day * 86_400)
+            until = time.time() + 60
+            while len(rows) < day and time.time() < until:
+                time.sleep(0.5)
+                if not any(name.startswith("transaction") for name in os.listdir(inbox)):
+                    rows = ingest.landed(spark, places[0]).collect()
+    finally:
+        query.stop()
+    assert {r.account_id for r in rows} == {"1", "2"}
+
+
 def test_a_second_file_of_the_same_name_is_landed(spark):
     root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     for day, account in ((1, "7"), (2, "8")):

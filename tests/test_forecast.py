@@ -33,6 +33,12 @@ def test_starting_values(spark, series):
     assert idx == [1.0481431555016898, 0.9931204304469594, 0.9811417538531384, 0.9775946601982121]
 
 
+def test_report_without_quarters_has_its_scenarios(spark):
+    quarters = spark.createDataFrame([], "period date, net_value decimal(18,2), is_tsc boolean, is_peak boolean, basis string, portfolio string")
+    rows = forecast_report(quarters).collect()
+    assert {tuple(r) for r in rows} == {(dt.date(2020, 1, 1), None, False, False, name, "") for name in EXPECTED} and len(rows) == 3
+
+
 def test_scenarios_to_the_last_digit(spark, series):
     got = {r.basis: r.net_value for r in forecast.scenario_forecast(series, ["k"]).where("k = 1").collect()}
     assert got == EXPECTED

@@ -97,12 +97,12 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, settings: F
 
     The score is the cosine in double precision; ties go to the smaller id, and a query never finds its own id. Where
     fewer than `k` codes lie within the radius it is widened, so a query gets fewer rows only if there are no more.
-    Vectors that are null, zero, of an uncommon length, or hold a null or non-finite component take no part. Other
-    columns are ignored. No rows give no rows.
+    Vectors that are null, zero, of an uncommon length, or hold a null or non-finite component take no part, and neither
+    do rows with a null id. Other columns are ignored. No rows give no rows.
     """
     vector = F.col(vector_column).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
+    rows = vectors.where(F.col(id_column).isNotNull() & vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
         F.col(id_column).alias("vec_id"), vector.alias("vector"), queries.alias("is_query"))
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     result = "query_id long, rank int, vec_id long, score double"

@@ -33,10 +33,11 @@ def search(docs: DataFrame, queries: Column, k: int = 10, id_column: str = "doc_
 
     A query is all distinct words of the row's text. Words are runs without ASCII white space with A to Z lower-cased,
     told apart by a 64-bit hash. Ties go to the smaller id. Rows that share no word with a query are never found, so
-    null and empty texts neither find nor are found. Other columns are ignored. No rows give no rows.
+    null and empty texts neither find nor are found. Rows with a null id take no part. Other columns are ignored. No rows
+    give no rows.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(queries, F.lit(False)).alias("is_query"),
-                       F.col(text_column).alias("text"))
+    rows = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("doc_id"), F.coalesce(queries, F.lit(False)).alias("is_query"), F.col(text_column).alias("text"))
     bags = stored(rows.mapInArrow(_bags, _BAG), "bags")
     entries = F.octet_length("words") / 8
     total = bags.agg(F.count("*").alias("n"), F.avg("size").alias("mean"), F.sum(entries).alias("entries"),

@@ -10,7 +10,8 @@ def test_recall_and_exact_scores(spark):
     centres = random.normal(size=(12, 32))
     vectors = centres[random.integers(0, 12, 1500)] + 0.6 * random.normal(size=(1500, 32))
     vectors[7] = vectors[100] = vectors[101]
-    odd = [(9000, None), (9001, [0.0] * 32), (9002, [float("nan")] * 32), (9003, [None] * 32), (9004, [1.0, 2.0])]
+    odd = [(9000, None), (9001, [0.0] * 32), (9002, [float("nan")] * 32), (9003, [None] * 32), (9004, [1.0, 2.0]),
+           (None, vectors[100].tolist())]
     rows = [(k, [float(x) for x in v], 1) for k, v in enumerate(vectors)] + [(k, v, 1) for k, v in odd]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int")
     found = neighbours.nearest_vectors(table, table.vec_id % 50 == 0).orderBy("query_id", "rank").collect()

@@ -31,7 +31,7 @@ def test_same_as_scoring_everything(spark, monkeypatch):
     words = [f"w{k}" for k in range(120)]
     texts = {i: " ".join(rng.choices(words, [1 / (k + 1) for k in range(120)], k=rng.randint(1, 40))) for i in range(300)}
     texts |= {300: "", 301: None, 302: "W1 w2\tw3", 303: texts[20], 304: texts[20]}
-    docs = spark.createDataFrame([(i, t, 0.5) for i, t in texts.items()], "doc_id long, text string, score double")
+    docs = spark.createDataFrame([(i, t, 0.5) for i, t in texts.items()] + [(None, texts[20], 0.5)], "doc_id long, text string, score double")
     found = {}
     for r in search.search(docs, docs.doc_id % 20 == 0, k=7).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.doc_id, round(r.score, 6)))

@@ -40,6 +40,16 @@ def test_same_as_scoring_everything(spark, monkeypatch):
     assert found[20] == expected[20]
 
 
+def test_tables_are_not_copied_for_each_other(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_ENTRIES", 50)
+    monkeypatch.setattr(search, "QUERY_ENTRIES", 20)
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', 'all', id % 7, id % 11, id % 13) AS text")
+    found = search.search(docs, docs.doc_id % 20 == 0, k=3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "CoGroup" not in plan
+    assert found.count() == 30
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert search.search(docs, docs.doc_id % 20 == 0).count() == 0

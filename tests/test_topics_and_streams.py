@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import feed
 from revline.operators import monthly, segmentation, topics, typed
 from revline.plans.transactions import cleaned
+from revline.streaming import settling
 from revline.streaming.topics import TopicUpsertJob
 from revline.streaming.transactions import MonthlyJob, RatingsJob
 
@@ -84,6 +85,21 @@ def test_ratings_stream_equals_batch(spark):
     assert Counter(map(tuple, job.result().collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_a_key_may_leave_a_place_and_come_back(spark):
+    # Made-up places of two keys, delivery by delivery.
+    rows = [("p1", "a"), ("p2", "a"), ("p1", "b"), ("p2", None), ("p1", "a"), ("p1", "a")]
+    t = dt.datetime(2019, 1, 1)
+    deliveries = spark.createDataFrame([(k, place, t, 0, n, str(n)) for n, (k, place) in enumerate(rows)],
+                                       "pk string, place string, arrived_at timestamp_ntz, kafka_partition int, kafka_offset long, v string")
+    changes = None
+    for n in range(1, len(rows) + 1):
+        part = settling.place_changes(settling.newest_deliveries(deliveries.where(f"kafka_offset < {n}")))
+        changes = part if changes is None else changes.unionByName(part)
+    settled = settling.settled_rows(changes)
+    assert [(r.pk, r.place, r.v) for r in settled.collect()] == [("p1", "a", "5")]
+    assert "Python" not in settled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_monthly_stream_equals_batch(spark):
     f = _story(spark)
     job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -29,6 +29,12 @@ def test_settle_limits_each_key_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_settle_sorts_only_what_was_dealt_by_key(spark, sf_small):
+    plan = plan_of(transactions.upsert_transactions(spark, sf_small))
+    assert plan.count("Exchange") == 1 and "Sort [" in plan.split("Exchange")[0]
+    assert "Sort [" not in plan.split("Exchange")[1]
+
+
 def test_segmentation_shuffles_twice(spark, sf_small):
     # once to settle by pk, once to aggregate by account (with a partial aggregate before it)
     plan = plan_of(segmentation.customer_segmentation(spark, sf_small))

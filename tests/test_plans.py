@@ -4,7 +4,7 @@ Python."""
 
 import pytest
 
-from revline.plans import reports, segmentation, stores, topics, transactions
+from revline.plans import history, reports, segmentation, stores, topics, transactions
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -35,6 +35,12 @@ def test_settle_sorts_only_what_was_dealt_by_key(spark, sf_small):
     assert "Sort [" not in plan.split("Exchange")[1]
 
 
+def test_months_are_laid_out_where_their_accounts_are(spark, sf_small):
+    # What is laid out over the months is many times the feed, so no shuffle follows.
+    plan = plan_of(history.customer_rating_history(spark, sf_small))
+    assert plan.count("Generate") == 1 and "Exchange" not in plan.split("Generate")[0]
+
+
 def test_segmentation_shuffles_twice(spark, sf_small):
     # once to settle by pk, once to aggregate by account (with a partial aggregate before it)
     plan = plan_of(segmentation.customer_segmentation(spark, sf_small))

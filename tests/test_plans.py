@@ -26,7 +26,9 @@ def test_no_python_in_batch_plans(spark, sf_small, query):
 
 def test_settle_limits_each_key_before_the_shuffle(spark, sf_small):
     plan = plan_of(transactions.upsert_transactions(spark, sf_small))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Before the shuffle, a limit would sort and spill whole file splits; each key is limited right after it.
+    above, below = plan.split("Exchange")
+    assert "WindowGroupLimit" in above and "Final" in above and "WindowGroupLimit" not in below
 
 
 def test_settle_sorts_only_what_was_dealt_by_key(spark, sf_small):

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from builders import feed
-from revline.operators import monthly, segmentation, topics, typed
+from revline.operators import monthly, quarterly, segmentation, topics, typed
 from revline.plans.transactions import cleaned
 from revline.streaming import settling
 from revline.streaming.topics import TopicUpsertJob
@@ -110,6 +110,15 @@ def test_monthly_stream_equals_batch(spark):
     assert Counter(map(tuple, job.monthly_totals().collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_rollup_stream_equals_batch(spark):
+    f = _story(spark)
+    job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rollups=True)
+    _run_twice(spark, f, job, "arrived_at")
+    quarters = quarterly.quarter_summary(monthly.month_summary(monthly.monthly_rows(typed.type_transactions(cleaned(f)))))
+    expected = quarters.unionByName(quarterly.baseline_cumulative(quarters))
+    assert Counter(map(tuple, job.rollup_report().collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_topic_stream_equals_batch(spark):
     recs = _records(spark)
     job = TopicUpsertJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))

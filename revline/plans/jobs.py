@@ -44,7 +44,7 @@ def _store(df: DataFrame, path: str) -> None:
 
 
 def settle_job(spark: SparkSession, feed: DataFrame, t: SalesTables) -> None:
-    _store(settle.settle_transactions(feed), t.path("settled"))
+    _store(settle.settle_mostly_new(feed), t.path("settled"))
 
 
 def clean_job(spark: SparkSession, t: SalesTables) -> None:

@@ -4,7 +4,9 @@ Python."""
 
 import pytest
 
-from revline.plans import history, reports, segmentation, stores, topics, transactions
+from builders import feed
+from revline.operators import settle
+from revline.plans import history, jobs, reports, segmentation, stores, topics, transactions
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -37,6 +39,18 @@ def test_settle_sorts_only_what_was_dealt_by_key(spark, sf_small):
     assert "Sort [" not in plan.split("Exchange")[1]
 
 
+def test_the_stored_run_shuffles_only_keys_that_came_more_than_once(spark, tmp_path, monkeypatch):
+    rows = [{"pk": f"pk-{i}"} for i in range(50)] + [{"pk": "pk-7", "country": "France"}, {"pk": None}, {"pk": None, "country": "Spain"}]
+    feed(spark, rows).write.parquet(str(tmp_path / "feed"))
+    deliveries = spark.read.parquet(str(tmp_path / "feed"))
+    stored = []
+    monkeypatch.setattr(jobs, "_store", lambda df, path: stored.append(df))
+    jobs.settle_job(spark, deliveries, jobs.SalesTables(root=str(tmp_path)))
+    assert sorted(stored[0].collect(), key=str) == sorted(settle.settle_transactions(deliveries).collect(), key=str)
+    once, again = plan_of(stored[0]).split("Union")[1].split("Window [")
+    assert "hashpartitioning(pk" not in once and "hashpartitioning(pk" in again
+
+
 def test_months_are_laid_out_where_their_accounts_are(spark, sf_small):
     # What is laid out over the months is many times the feed, so no shuffle follows.
     plan = plan_of(history.customer_rating_history(spark, sf_small))

@@ -11,7 +11,7 @@ from revline.functions.csv_fields import field_values, raw_fields
 from revline.operators.report_text import format_report, plain_double_text
 from revline.sources import drop_folder as drop
 from revline.sources import report_files
-from revline.streaming import ingest
+from revline.streaming import batches, ingest
 
 HEADER = "Day;SalesDate;AccountId;NetValueCalculated"
 
@@ -207,3 +207,16 @@ def test_a_second_file_of_the_same_name_is_landed(spark):
     assert {(r.source_file, r.account_id) for r in landed.collect()} == {
         ("transaction_data_1.csv", "7"), ("transaction_data_1.172800000.csv", "8")}
     assert len(os.listdir(os.path.join(root, "inbox", "finished"))) == 2
+
+
+def test_moving_files_asks_the_file_system_little_for_each(spark, tmp_path, monkeypatch):
+    names = [f"{i}.csv" for i in range(30)]
+    (tmp_path / "finished").mkdir()
+    for path in [*names, "finished/3.csv"]:
+        (tmp_path / path).write_text(path)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a) or send(*a, **k))
+    batches.move_files(spark, [str(tmp_path / n) for n in names], str(tmp_path / "finished"))
+    assert len(calls) < 12 * len(names)
+    assert {p.name for p in (tmp_path / "finished").glob("*.csv")} == {*names, "3.2.csv"}

@@ -110,6 +110,14 @@ def test_monthly_stream_equals_batch(spark):
     assert Counter(map(tuple, job.monthly_totals().collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_monthly_stream_keeps_typed_rows(spark):
+    job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    _run_twice(spark, _story(spark), job, "arrived_at")
+    kept = dict(spark.read.parquet(job.path("rows")).dtypes)
+    assert (kept["sales_date"], kept["net_value"], kept["is_tsc"], kept["is_peak"]) == ("date", "decimal(18,2)", "boolean", "boolean")
+    assert not {"net_value_calculated", "tsc", "net_value_ge_9000", "account_id"} & set(kept)
+
+
 def test_rollup_stream_equals_batch(spark):
     f = _story(spark)
     job = MonthlyJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rollups=True)

@@ -22,6 +22,36 @@ def test_ids_equal_the_tokenizers():
         assert ids[ends[k]:ends[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_short_forms_and_rare_characters():
+    rng = random.Random(5)
+    marks = ["'", "s", "re", "ll", "d", "T", "x", "é", "e\u0301", "\u0301", "7", "½", "٣", " ", "\n", "\u00a0", "\u2003", "\x1c", "\x85",
+             "!", "\"", "’", "Σ", "ς", "İ", "ß", "日", "😀", "\0", "\u200d", "\uffff", "<|endoftext|>", "</w>", "\ufeff"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(30))) for _ in range(3000)]
+    ids, ends = packing.WordIds(FILE).of(pa.array(texts))
+    plain = Tokenizer.from_file(FILE)
+    for k, text in enumerate(texts):
+        assert ids[ends[k]:ends[k + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_new_words_are_encoded_together():
+    """One call to the tokenizer for each word took most of the time on texts with many rare words."""
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    known = packing.WordIds(FILE)
+    known.merger = Counting(known.merger)
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(5000)]
+    for _ in range(2):
+        known.of(pa.array([" ".join(words)]))
+    assert 0 < known.merger.texts <= 5
+
+
 @pytest.mark.parametrize("capacity", [8, 50])
 def test_pieces_and_places(spark, monkeypatch, capacity):
     monkeypatch.setattr(packing, "ROWS_PER_RANKING", 40)

@@ -4,6 +4,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from revline.llm import search
 
 
@@ -27,6 +30,8 @@ def test_same_as_scoring_everything(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ENTRIES", 700)
     monkeypatch.setattr(search, "QUERY_ENTRIES", 60)
     monkeypatch.setattr(search, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(search, "SHARD_ROWS", 30)
+    monkeypatch.setattr(search, "COMMON_WORDS", 20)
     rng = random.Random(3)
     words = [f"w{k}" for k in range(120)]
     texts = {i: " ".join(rng.choices(words, [1 / (k + 1) for k in range(120)], k=rng.randint(1, 40))) for i in range(300)}
@@ -40,6 +45,18 @@ def test_same_as_scoring_everything(spark, monkeypatch):
     assert found[20] == expected[20]
 
 
+def test_queries_are_scored_together(monkeypatch):
+    """Scoring one query after another took most of the time."""
+    calls, best = [], search.Shard.best
+    monkeypatch.setattr(search.Shard, "best", lambda *given: calls.append(1) or best(*given))
+    texts = [f"all w{k % 7} x{k % 11} y{k}" for k in range(200)]
+    bags = next(search._bags(iter([pa.RecordBatch.from_pydict({"doc_id": range(200), "is_query": [True] * 200, "text": texts})])))
+    words = [np.frombuffer(w, np.int64) for w in bags["words"].to_pylist()]
+    asked = pa.table({"query_id": bags["doc_id"], "words": words, "weights": [np.ones(len(w)) for w in words]})
+    found = pa.Table.from_batches(search._search(iter([bags]), asked, search._common_words(asked), 4.0, 3))
+    assert found.num_rows == 600 and len(calls) == 1
+
+
 def test_tables_are_not_copied_for_each_other(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ENTRIES", 50)
     monkeypatch.setattr(search, "QUERY_ENTRIES", 20)

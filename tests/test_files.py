@@ -4,6 +4,7 @@ files the tests write. File contents are made up for the tests."""
 import os
 import tempfile
 import time
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -83,6 +84,24 @@ def test_ingest_lands_by_header_quarantines_and_archives(spark):
                      "transaction_data_empty.csv": (0, 0)}
 
 
+def test_a_batch_reads_its_lines_once(spark, tmp_path):
+    # One made-up file in two splits, with an empty line and a malformed one.
+    lines = [(0, HEADER), (0, "01.01.2019;01.01.2019;7;1,00"), (90, ""), (90, "bad;line"), (90, "02.01.2019;;8;2,00")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(split_line):
+        read.add(1)
+        return ("/inbox/transaction_data_a.csv", "transaction_data_a.csv", datetime(2019, 1, 1), *split_line)
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(counted),
+                                  "file_path string, source_file string, modified_at timestamp, block_start long, line string")
+    landing, quarantine = str(tmp_path / "landing"), str(tmp_path / "quarantine")
+    ingest._process("transaction_data", landing, quarantine, str(tmp_path), drop.FEED_HEADERS["transaction_data"])(batch, 0)
+    assert read.value == len(lines)
+    assert sorted((r.line_no, r.account_id) for r in ingest.landed(spark, landing).collect()) == [(2, "7"), (5, "8")]
+    assert sorted((r.line_no, r.line) for r in ingest.quarantined(spark, quarantine).collect()) == [(3, ""), (4, "bad;line")]
+
+
 def test_ingest_loses_no_file(spark):
     root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     row = "01.01.2019;01.01.2019;7;1,00"

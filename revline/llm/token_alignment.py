op13_token_alignment: keep each distinct token group once per chunk

Symptom: The query shuffled about twice the size of its input.
Evidence: 179 of 212 MB shuffled were the token ids of both tokenizers, which describe the same text twice and wait in their chunk for the counts over all texts.
Fix: No link leaves its group of tokens, and most groups repeat. A chunk now keeps the ids of each distinct group once and each text as a list of groups; links are worked out per distinct group.
Effect: at 0.6 GB of input CPU 1258 -> 1054 s, shuffle 1.17 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.13 GB, longest task 75 -> 81 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10294 -> 7914 s, shuffle 11.79 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 16.59 -> 11.30 GB, longest task 163 -> 172 s, peak JVM execution memory of a task 134 -> 101 MB; with hot keys, at 0.6 GB of input CPU 488 -> 393 s, shuffle 0.36 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.34 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -6,8 +6,10 @@ which tokens of both end cut the text into groups, and the product of the two to
 a group. The matrices are compressed rows; a product takes each row of the left one and adds up the rows of the right one
 that its entries name.
 
-Texts go through in chunks, whose matrices have one block per text on their diagonal. Only a chunk's distinct pairs of
-linked ids, with their number of texts, leave it for the count over all texts; the answers come back to the chunk.
+No link leaves its group, and most groups come again and again. So texts go through in chunks that keep each distinct
+group once, and a text is a list of groups. The links' matrices have one block per distinct group on their diagonal. Only a
+chunk's distinct pairs of linked ids, with their number of texts, leave it for the count over all texts; the answers come
+back to the chunk.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -70,7 +73,8 @@ def _covering(ends: np.ndarray) -> Rows:
 
 
 class Tokens(NamedTuple):
-    """Token ids of some texts, the bytes of each token's end in all texts joined, and where each text's tokens begin."""
+    """Token ids of some texts or groups, the bytes of each token's end in all of them joined, and where the tokens of each
+    begin."""
     ids: np.ndarray
     ends: np.ndarray
     starts: np.ndarray
@@ -98,8 +102,8 @@ class Tokenizers:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("\u2581", " ").encode()
                         for k, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
-        # Each id as text with every mark that can follow it in a list of groups.
-        self.marked = pa.array([f"{k}{mark}" for ids, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
+        # Each id as text with every mark that can follow it in a group.
+        self.marked = pa.array([f"{k}{mark}" for ids, marks in ((self.a_bytes, (",", "|")), (self.b_bytes, (",", "")))
                                 for k in range(len(ids)) for mark in marks], pa.large_string())
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
@@ -112,18 +116,20 @@ class Tokenizers:
                 a[k], b[k] = [], []
         return a, b
 
-    def groups(self, a: Tokens, b: Tokens, cuts: np.ndarray) -> list[str | None]:
-        """Each text's groups, written as `a1,a2|b1;a3|b2,b3`."""
+    def groups(self, a: Tokens, b: Tokens, cuts: np.ndarray) -> pa.Array:
+        """Each group, written as `a1,a2|b1`."""
         a_group, b_group = np.searchsorted(cuts, a.ends), np.searchsorted(cuts, b.ends)
         marks = np.zeros(len(a.ids) + len(b.ids), np.int64)
-        marks[np.arange(len(a.ids)) + np.searchsorted(b_group, a_group)] = 2 * a.ids + np.isin(a.ends, cuts)
+        marks[np.arange(len(a.ids)) + np.searchsorted(b_group, a_group)] = 2 * a.ids + (cuts[a_group] == a.ends)
         marks[np.arange(len(b.ids)) + np.searchsorted(a_group, b_group, "right")] = 2 * (
-            len(self.a_bytes) + b.ids) + np.isin(b.ends, cuts)
-        text = self.marked.take(pa.array(marks))
-        at = (a.starts + b.starts).tolist()
-        ends = np.frombuffer(text.buffers()[1], np.int64) if len(marks) else np.zeros(1, np.int64)
-        data = text.buffers()[2]
-        return [data[ends[x]:ends[y] - 1].to_pybytes().decode() if y > x else None for x, y in zip(at, at[1:])]
+            len(self.a_bytes) + b.ids) + (cuts[b_group] == b.ends)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(a_group, minlength=len(cuts)) + np.bincount(b_group, minlength=len(cuts)))])
+        return _joined(starts, self.marked.take(pa.array(marks)), "")
+
+
+def _joined(starts: np.ndarray, texts: pa.Array, mark: str) -> pa.Array:
+    """Each run of texts as one text."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), texts), pa.scalar(mark, pa.large_string()))
 
 
 @lru_cache(1)
@@ -146,8 +152,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_column: st
     id_type = rows.schema["doc_id"].dataType.simpleString()
     chunks = stored(rows.mapInArrow(
         lambda batches: _chunks(batches, tokenizers(byte_file, piece_file)),
-        f"chunk long, doc_ids array<{id_type}>, a_tokens array<int>, b_tokens array<int>, a_ids binary, b_ids binary, "
-        "pairs array<long>, rows array<int>"), "token-chunks")
+        f"chunk long, doc_ids array<{id_type}>, text_groups array<int>, group_places binary, a_tokens array<int>, "
+        "b_tokens array<int>, a_ids binary, b_ids binary, pairs array<long>, rows array<int>"), "token-chunks")
 
     pairs = chunks.select("chunk", F.explode(F.arrays_zip("pairs", "rows")).alias("p")).select(
         "chunk", F.col("p.pairs").alias("pair"), F.col("p.rows").alias("rows"))
@@ -182,31 +188,46 @@ def _links(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(a.ids, np.diff(links.starts)) << 32 | b.ids[links.columns], links.starts
 
 
+def _distinct_groups(a: Tokens, b: Tokens, known: Tokenizers) -> tuple[np.ndarray, np.ndarray, Tokens, Tokens]:
+    """Where each text's groups begin, the place of each group among the distinct ones, and the tokens of those."""
+    cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    places = known.groups(a, b, cuts).dictionary_encode().indices.to_numpy()
+    first = np.unique(places, return_index=True)[1]
+    chosen = Rows(np.arange(len(first) + 1), first, len(cuts))
+
+    def tokens(x: Tokens, sizes: np.ndarray) -> Tokens:
+        of_group = Rows(np.searchsorted(x.ends, np.concatenate([[0], cuts]), "right"), np.arange(len(x.ids)), len(x.ids))
+        rows = chosen.product(of_group)
+        return _tokens(x.ids[rows.columns], np.diff(rows.starts), sizes)
+
+    begins = np.concatenate([[0], a.ends])[a.starts]
+    return np.searchsorted(cuts, begins, "right"), places, tokens(a, known.a_sizes), tokens(b, known.b_sizes)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], known: Tokenizers) -> Iterator[pa.RecordBatch]:
-    """Token ids of some texts, and how many of them link each id pair."""
+    """The groups of some texts, and how many of the texts link each id pair."""
     number = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part in slices(batch, "text", CHUNK_BYTES):
             found = known.encode(part["text"].to_pylist())
             counts = [np.array([len(ids) for ids in lists], np.int64) for lists in found]
             ids = [np.fromiter(chain.from_iterable(lists), np.int64, n.sum()) for lists, n in zip(found, counts)]
-            a, b = (_tokens(*x) for x in zip(ids, counts, (known.a_sizes, known.b_sizes)))
+            begins, places, a, b = _distinct_groups(
+                *(_tokens(*x) for x in zip(ids, counts, (known.a_sizes, known.b_sizes))), known)
             links, starts = _links(a, b)
             pairs, place = np.unique(links, return_inverse=True)
-            in_text = Rows(starts[a.starts], place, len(pairs)).product(_identity(len(pairs)))
+            in_text = Rows(begins, places, len(a.starts) - 1).product(Rows(starts[a.starts], place, len(pairs)))
             yield pa.RecordBatch.from_pydict({
                 "chunk": [number], "doc_ids": pa.array([part["doc_id"].to_pylist()], pa.list_(part["doc_id"].type)),
-                "a_tokens": pa.array([counts[0]], pa.list_(pa.int32())), "b_tokens": pa.array([counts[1]], pa.list_(pa.int32())),
-                "a_ids": [_packed(ids[0])], "b_ids": [_packed(ids[1])],
+                "text_groups": pa.array([np.diff(begins)], pa.list_(pa.int32())), "group_places": [_packed(places)],
+                "a_tokens": pa.array([np.diff(a.starts)], pa.list_(pa.int32())),
+                "b_tokens": pa.array([np.diff(b.starts)], pa.list_(pa.int32())),
+                "a_ids": [_packed(a.ids)], "b_ids": [_packed(b.ids)],
                 "pairs": pa.array([pairs], pa.list_(pa.int64())),
                 "rows": pa.array([np.bincount(in_text.columns, minlength=len(pairs))], pa.list_(pa.int32()))})
             number += 1
 
 
-def _identity(n: int) -> Rows:
-    return Rows(np.arange(n + 1), np.arange(n), n)
-
-
 def _numbers(values: pa.ListScalar) -> np.ndarray:
     return values.values.to_numpy(zero_copy_only=False).astype(np.int64) if values.is_valid else np.zeros(0, np.int64)
 
@@ -224,12 +245,17 @@ def _aligned(batches: Iterator[pa.RecordBatch], known: Tokenizers) -> Iterator[p
             cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
             a_groups, b_groups = (Rows(np.arange(len(x.ids) + 1), np.searchsorted(cuts, x.ends), len(cuts)) for x in (a, b))
             shared = a_groups.product_sizes(b_groups.transposed())
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": chunk["doc_ids"].values, "n_a": np.diff(a.starts), "n_b": np.diff(b.starts),
-                "n_groups": _sums(np.isin(a.ends, cuts), a.starts), "n_links": np.diff(starts[a.starts]),
+            of_group = {
+                "n_a": np.diff(a.starts), "n_b": np.diff(b.starts), "n_groups": np.ones(len(cuts)), "n_links": np.diff(starts[a.starts]),
                 "n_group_links": _sums(shared, a.starts), "n_best": _sums(_numbers(chunk["best"])[pair], starts[a.starts]),
-                "count_sum": _sums(_numbers(chunk["count"])[pair], starts[a.starts]),
-                "groups": pa.array(known.groups(a, b, cuts), pa.string())})
+                "count_sum": _sums(_numbers(chunk["count"])[pair], starts[a.starts])}
+            n_groups = _numbers(chunk["text_groups"])
+            begins = np.concatenate([[0], np.cumsum(n_groups)])
+            places = _unpacked(chunk["group_places"].as_buffer(), begins[-1])
+            groups = _joined(begins, known.groups(a, b, cuts).take(pa.array(places)), ";")
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": chunk["doc_ids"].values, **{name: _sums(values[places], begins) for name, values in of_group.items()},
+                "groups": pc.if_else(pa.array(n_groups > 0), groups, None).cast(pa.string())})
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -3,8 +3,10 @@
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,6 +66,17 @@ def test_equals_looking_at_every_byte(spark, monkeypatch, chunk):
     assert aligned(spark, texts) == brute_force(texts)
 
 
+def test_a_group_that_comes_again_is_kept_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = ["the cat saw the unbelievable cat", None, "the cat " * 50, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(4), "text": texts})
+    chunk, = token_alignment._chunks([batch], token_alignment.Tokenizers(*FILES))
+    words = {word for text in texts if text for word in text.split()}
+    assert len(chunk["a_tokens"][0]) <= len(words) + 2  # a long word can have two groups, and one text ends in a blank
+    assert chunk["text_groups"][0][1].as_py() == chunk["text_groups"][0][3].as_py() == 0
+    assert chunk["text_groups"][0][2].as_py() >= 100
+
+
 def test_no_rows(spark):
     assert aligned(spark, []) == []
 

clean_transactions: shuffle only deliveries whose key came more than once

Symptom: The query shuffled seven times the size of its input.
Evidence: All 37 text columns of every delivery were dealt by key to find the newest one, 550 MB for an 80 MB table, although most keys come once.
Fix: Keys that may have come more than once are marked first, and only their deliveries are shuffled. The marks that are broadcast have a fixed limit of a million numbers.
Effect: at 1 GB of input CPU 844 -> 716 s, shuffle 5.43 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.67 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 143 -> 176 MB; at 6 GB of input CPU 3553 -> 3513 s, shuffle 32.71 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 9.99 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 419 -> 587 MB; with hot keys, at 1 GB of input CPU 773 -> 720 s, shuffle 5.41 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.66 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 143 -> 176 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,9 @@ def settled(feed: DataFrame) -> DataFrame:
     return settle.settle_transactions(feed)
 
 
-def cleaned(feed: DataFrame) -> DataFrame:
+def cleaned(feed: DataFrame, settled_by: Callable[[DataFrame], DataFrame] = settle.settle_transactions) -> DataFrame:
     """Settle by pk, then clean every business field; delivery columns unchanged."""
-    s = settle.settle_transactions(feed)
-    return cleaning.clean_fields(s).select(*DELIVERY_FIELDS, *BUSINESS_FIELDS)
+    return cleaning.clean_fields(settled_by(feed)).select(*DELIVERY_FIELDS, *BUSINESS_FIELDS)
 
 
 def typed_rows(feed: DataFrame) -> DataFrame:
@@ -60,8 +61,11 @@ def fill_missing_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job's output: settled, amounts normalised, placeholders blanked,
-    countries renamed, nulls filled."""
-    return cleaned(transaction_feed(spark, folder))
+    countries renamed, nulls filled.
+
+    It returns whole rows, so only those of keys that came more than once are shuffled.
+    """
+    return cleaned(transaction_feed(spark, folder), settle.settle_mostly_new)
 
 
 def type_transactions(spark: SparkSession, folder: str) -> DataFrame:

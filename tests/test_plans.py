@@ -51,6 +51,17 @@ def test_the_stored_run_shuffles_only_keys_that_came_more_than_once(spark, tmp_p
     assert "hashpartitioning(pk" not in once and "hashpartitioning(pk" in again
 
 
+def test_cleaning_shuffles_only_keys_that_came_more_than_once(spark, tmp_path):
+    rows = [{"pk": f"pk-{i}", "country": "Brasil"} for i in range(50)] + [
+        {"pk": "pk-7", "country": None}, {"pk": "pk-7", "country": "##"}, {"pk": None}, {"pk": None, "country": "Spain"}, {"pk": ""}]
+    feed(spark, rows).write.parquet(str(tmp_path / "txn_feed.parquet"))
+    clean = transactions.clean_transactions(spark, str(tmp_path))
+    once, again = plan_of(clean).split("Union")[1].split("Window [")
+    assert "hashpartitioning(pk" not in once and "hashpartitioning(pk" in again
+    expected = transactions.cleaned(spark.read.parquet(str(tmp_path / "txn_feed.parquet")))
+    assert sorted(clean.collect(), key=str) == sorted(expected.collect(), key=str) and clean.count() == 52
+
+
 def test_months_are_laid_out_where_their_accounts_are(spark, sf_small):
     # What is laid out over the months is many times the feed, so no shuffle follows.
     plan = plan_of(history.customer_rating_history(spark, sf_small))

@@ -2,6 +2,7 @@
 files the tests write. File contents are made up for the tests."""
 
 import os
+import re
 import tempfile
 import time
 from datetime import datetime
@@ -84,6 +85,18 @@ def test_ingest_lands_by_header_quarantines_and_archives(spark):
                      "transaction_data_empty.csv": (0, 0)}
 
 
+def test_landing_code_is_short_enough_to_be_compiled(spark):
+    # Made-up lines: a name that comes twice, an unnamed field, a header without the name, and a line that is too short.
+    parsed = spark.createDataFrame([("a", 2, ["Day", None, "Day"], ["1", "x", "2"], 3, 3), ("b", 2, ["Store"], [None], 1, 1),
+                                    ("b", 3, ["Store", "Day"], ["s"], 1, 2)],
+                                   "source_file string, line_no int, header array<string>, fields array<string>, n_fields int, header_fields int")
+    landed = drop.land_rows(parsed, drop.FEED_HEADERS["transaction_data"])
+    assert sorted((r.source_file, r.day, r.store, r.region) for r in landed.collect()) == [("a", "1", None, None), ("b", None, None, None)]
+    code = spark._jvm.PythonSQLUtils.explainString(landed._jdf.queryExecution(), "codegen")
+    # The JVM interprets methods of more than 8000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_batch_reads_its_lines_once(spark, tmp_path):
     # One made-up file in two splits, with an empty line and a malformed one.
     lines = [(0, HEADER), (0, "01.01.2019;01.01.2019;7;1,00"), (90, ""), (90, "bad;line"), (90, "02.01.2019;;8;2,00")]
